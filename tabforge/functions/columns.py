@@ -62,16 +62,35 @@ def extract_title(col: str | Column = "Name") -> Column:
     return regex_extract(col, TITLE_PATTERN, 1)
 
 
+def compose_recodings(dictionaries: Sequence[Mapping[str, str]]) -> dict[str, str]:
+    """One mapping equal to applying ``dictionaries`` one after another (later ones see
+    earlier results); values that are no key of any dictionary stay unchanged."""
+    keys = dict.fromkeys(k for mapping in dictionaries for k in mapping)
+    composed = {}
+    for k in keys:
+        v = k
+        for mapping in dictionaries:
+            v = mapping.get(v, v)
+        if v != k:
+            composed[k] = v
+    return composed
+
+
 def recode_column(col: str | Column, dictionaries: Sequence[Mapping[str, str]]) -> Column:
-    """Recode whole values through dictionaries applied in order (later ones see earlier results)."""
+    """Recode whole values through dictionaries applied in order (later ones see earlier results).
+
+    The dictionaries are composed first, so the column is one flat CASE expression
+    whatever the number of dictionaries.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    for mapping in dictionaries:
-        expr = None
-        for old, new in mapping.items():
-            cond = c == F.lit(old)
-            expr = F.when(cond, F.lit(new)) if expr is None else expr.when(cond, F.lit(new))
-        c = expr.otherwise(c) if expr is not None else c
-    return c
+    composed = compose_recodings(dictionaries)
+    if not composed:
+        return c
+    expr = None
+    for old, new in composed.items():
+        cond = c == F.lit(old)
+        expr = F.when(cond, F.lit(new)) if expr is None else expr.when(cond, F.lit(new))
+    return expr.otherwise(c)
 
 
 def replace_values(

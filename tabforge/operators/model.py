@@ -104,7 +104,12 @@ def save_model(model: FittedModel, path: str) -> str:
     model.pipeline.write().overwrite().save(f"{path}/pipeline")
     spark = SparkSession.getActiveSession()
     meta = {"inputs": model.spec.inputs, "key": model.spec.key, "label": model.spec.label,
-            "n_train": model.n_train}
+            "n_train": model.n_train, "boolean": model.spec.boolean,
+            "numeric": model.spec.numeric, "categorical": model.spec.categorical,
+            "numeric_state": {c: [st.fill_value, st.centre, st.scale]
+                              for c, st in model.state.numeric.items()},
+            "vocabulary": {c: [[cat.token, cat.text] for cat in cats]
+                           for c, cats in model.state.vocabulary.items()}}
     spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1) \
         .write.mode("overwrite").text(f"{path}/meta")
     return path
@@ -112,8 +117,12 @@ def save_model(model: FittedModel, path: str) -> str:
 
 def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, list[str]]:
     pipeline = PipelineModel.load(f"{path}/pipeline")
-    meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
-    return pipeline, meta["inputs"]
+    return pipeline, load_meta(spark, path)["inputs"]
+
+
+def load_meta(spark: SparkSession, path: str) -> dict:
+    """Declared inputs, encoding branches and fitted preprocessing state of a stored model."""
+    return json.loads(spark.read.text(f"{path}/meta").first()[0])
 
 
 def coefficients(model: FittedModel) -> DataFrame:

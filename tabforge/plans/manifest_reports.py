@@ -8,7 +8,7 @@ key-only ``dropDuplicates`` (a partially aggregated shuffle on the key).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabforge.functions import columns as C
@@ -43,13 +43,25 @@ def _both_distinct(spark, folder, columns: list[str]) -> DataFrame:
 
 
 def dedupe_manifest_records(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per record with its number of copies."""
+    """One row per record with its number of copies.
+
+    Copies are equal in every column, so grouping by the whole row is grouping by
+    record; all grouping keys keep the aggregation hash-based with a partial step.
+    """
     df = _train(spark, folder)
-    others = [c for c in df.columns if c != P.KEY]
-    return (df.groupBy(P.KEY)
-              .agg(*[F.any_value(c).alias(c) for c in others],
-                   F.count(F.lit(1)).alias("copies"))
-              .select(*df.columns, "copies"))
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def with_share(counts: DataFrame, count_col: str = "n_rows", share_col: str = "share") -> DataFrame:
+    """Append ``count / total count`` to a small grouped result.
+
+    The total is one aggregated row joined by a constant key (a one-row broadcast),
+    so no window has to gather the groups into one partition.
+    """
+    total = counts.agg(F.sum(count_col).alias("__total")).withColumn("__one", F.lit(1))
+    joined = counts.withColumn("__one", F.lit(1)).join(F.broadcast(total), "__one")
+    return joined.withColumn(share_col, F.col(count_col) / F.col("__total")).drop(
+        "__one", "__total")
 
 
 def preview_manifest_rows(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
@@ -72,8 +84,7 @@ def label_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Survivors and non-survivors among distinct labelled records, with their shares."""
     df = _distinct_train(spark, folder)
     counts = df.groupBy("Survived").agg(F.count(F.lit(1)).alias("n_rows"))
-    total = F.sum("n_rows").over(Window.partitionBy())
-    return counts.select("Survived", "n_rows", (F.col("n_rows") / total).alias("share"))
+    return with_share(counts).select("Survived", "n_rows", "share")
 
 
 def extract_titles(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,9 +204,7 @@ def family_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
     feats = P.add_features(_distinct_train(spark, folder))
     counts = feats.groupBy("FamilySize").agg(F.count(F.lit(1)).alias("n_rows"),
                                              F.avg("Survived").alias("survival_rate"))
-    total = F.sum("n_rows").over(Window.partitionBy())
-    return counts.select("FamilySize", "n_rows", (F.col("n_rows") / total).alias("share"),
-                         "survival_rate")
+    return with_share(counts).select("FamilySize", "n_rows", "share", "survival_rate")
 
 
 def ticket_party_sizes(spark: SparkSession, folder: str) -> DataFrame:

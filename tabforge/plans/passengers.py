@@ -52,8 +52,10 @@ SCORE_HEADER = "PassengerId,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Em
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
-    """One row per record: rows equal in PassengerId are copies, so dedupe on the key alone."""
-    return df.dropDuplicates([KEY])
+    """One row per record. Rows equal in PassengerId are exact copies, so a whole-row
+    distinct keeps one per record; it plans as a hash aggregation with a map-side
+    partial step, which collapses copies before the shuffle."""
+    return df.distinct()
 
 
 def add_features(df: DataFrame, split: str | None = None) -> DataFrame:
