@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tabforge.functions.columns import nan_to_null, value_text
 from tabforge.operators.preprocess import NULL_TOKEN, VALUE_PREFIX
+from tabforge.session import ship_package
 
 SCALE = float(2 ** 40)
 MAX_EXACT_PLAYERS = 16
@@ -159,6 +160,7 @@ def explain_additive(rows: DataFrame, background: DataFrame, key: str, players:
 
     out_schema = (f"`{key}` {schema[key].dataType.simpleString()}, feature string, "
                   "value string, phi double, prediction double")
+    ship_package(prepared.sparkSession)
     return prepared.mapInPandas(attribute, out_schema)
 
 

@@ -9,6 +9,7 @@ unpenalised intercept. MLlib minimises ``mean(log loss) + lambda * (alpha*|w|_1
 from __future__ import annotations
 
 import json
+import math
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -48,11 +49,26 @@ def check_inputs(df: DataFrame, inputs: list[str]) -> None:
         raise ValueError(f"model input column {missing[0]!r} is missing from the input")
 
 
-def logistic_regression(spec: ModelSpec, n_train: int) -> LogisticRegression:
+# L1 weight below which the penalty is solved as pure ridge: with a strongly convex
+# objective of modulus (1 - r), dropping r*|w|_1 moves the minimiser by at most
+# r*sqrt(d)/(1 - r) in L2 norm, far below fitting tolerance for such r, and the
+# smooth problem converges several times faster than the orthant-wise solver.
+NEGLIGIBLE_L1_SHIFT = 1e-5
+
+
+def effective_l1_ratio(spec: ModelSpec, n_features: int) -> float:
+    r = spec.l1_ratio
+    if 0 < r < 1 and r * math.sqrt(max(n_features, 1)) / (1 - r) < NEGLIGIBLE_L1_SHIFT:
+        return 0.0
+    return r
+
+
+def logistic_regression(spec: ModelSpec, n_train: int, n_features: int = 1) -> LogisticRegression:
     return LogisticRegression(
         featuresCol=FEATURES, labelCol=LABEL, predictionCol=PREDICTION,
         probabilityCol=PROBABILITY, rawPredictionCol=RAW, family="binomial",
-        regParam=1.0 / (spec.reg_c * n_train), elasticNetParam=spec.l1_ratio,
+        regParam=1.0 / (spec.reg_c * n_train),
+        elasticNetParam=effective_l1_ratio(spec, n_features),
         standardization=False, fitIntercept=True, maxIter=spec.max_iter, tol=spec.tol)
 
 
@@ -71,7 +87,8 @@ def fit_model(train: DataFrame, spec: ModelSpec, state: PreprocessState | None =
                     .select(FEATURES, F.col(spec.label).cast("double").alias(LABEL))
                     .persist())
     n_train = features.count()
-    lr_model = logistic_regression(spec, n_train).fit(features)
+    n_features = len(vector_layout(spec, state))
+    lr_model = logistic_regression(spec, n_train, n_features).fit(features)
     pipeline = PipelineModel(stages=list(prep.stages) + [lr_model])
     return FittedModel(pipeline, spec, state, n_train)
 

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from tabforge.functions.columns import nan_to_null, value_text
 
-NULL_TOKEN = "\u0000null"
+NULL_TOKEN = "missing"
 VALUE_PREFIX = "v:"
 FEATURES = "__features"
 
@@ -39,7 +39,7 @@ class ModelSpec:
     reg_c: float = 1.0
     l1_ratio: float = 0.0
     max_categories: int = 100_000
-    max_iter: int = 400
+    max_iter: int = 1000
     tol: float = 1e-10
 
 
@@ -210,10 +210,11 @@ def preprocess_stages(spec: ModelSpec, state: PreprocessState) -> list[Transform
     exprs = [f"{standardized_expr_sql(c, state.numeric[c])} AS `__num_{c}`" for c in spec.numeric]
     exprs += [f"{_sql_token(c)} AS `__tok_{c}`" for c in cats]
     prep = SQLTransformer(statement=f"SELECT *, {', '.join(exprs)} FROM __THIS__")
-    indexer = StringIndexerModel.from_arrays_of_labels(
-        [[cat.token for cat in state.vocabulary[c]] for c in cats],
-        inputCols=[f"__tok_{c}" for c in cats], outputCols=[f"__idx_{c}" for c in cats],
-        handleInvalid="keep")
+    # One indexer per column: the multi-column form built from label arrays writes
+    # attribute metadata the encoder cannot read.
+    indexers = [StringIndexerModel.from_labels(
+        [cat.token for cat in state.vocabulary[c]], inputCol=f"__tok_{c}",
+        outputCol=f"__idx_{c}", handleInvalid="keep") for c in cats]
     # The indexer's extra slot for unseen values is the one dropped, so unseen values
     # (and nulls never seen in training) encode as all zeros.
     encoder = OneHotEncoder(inputCols=[f"__idx_{c}" for c in cats],
@@ -221,7 +222,7 @@ def preprocess_stages(spec: ModelSpec, state: PreprocessState) -> list[Transform
     assembler = VectorAssembler(
         inputCols=[f"__vec_{c}" for c in spec.boolean] + [f"__num_{c}" for c in spec.numeric]
         + [f"__vec_{c}" for c in spec.categorical], outputCol=FEATURES)
-    return [prep, indexer, encoder, assembler]
+    return [prep, *indexers, encoder, assembler]
 
 
 def fit_preprocessing(df: DataFrame, spec: ModelSpec,

@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -95,7 +96,11 @@ def split_dataset(df: DataFrame, key: str, seed: int, test_fraction: float = 0.2
     n = keyed.count()
     sizes = split_sizes(n, test_fraction, validation_fraction)
     ranks = [r for r in (sizes["test"], sizes["test"] + sizes["validation"]) if r > 0]
-    cuts = _kth_keys(keyed.select(HASH, key), key, sorted(set(ranks)))
+    # The cut search makes a few passes over (hash, key) pairs only; keep them
+    # (spilling to disk as needed) instead of recomputing the input each pass.
+    pairs = keyed.select(HASH, key).persist(StorageLevel.MEMORY_AND_DISK)
+    cuts = _kth_keys(pairs, key, sorted(set(ranks)))
+    pairs.unpersist()
     test_cut = cuts.get(sizes["test"]) if sizes["test"] > 0 else None
     val_rank = sizes["test"] + sizes["validation"]
     val_cut = cuts.get(val_rank) if val_rank > 0 else None

@@ -66,3 +66,32 @@ def build_session(master: str = "local[*]", app: str = "tabforge") -> SparkSessi
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per Spark context).
+
+    Jobs that run Python code inside tasks need the package on every executor. When
+    the application was submitted with the package in ``--py-files`` this is already
+    so; otherwise the package is zipped and added to the context, which copies it to
+    each executor.
+    """
+    import os
+    import zipfile
+
+    key = id(spark.sparkContext)
+    if key in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="tabforge-pkg-"), "tabforge.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(root, name)
+                    zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(key)
