@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tabforge.functions import columns as C
 from tabforge.operators import explain as X
+from tabforge.operators.joins import bounded_broadcast
 from tabforge.operators import model as MD
 from tabforge.operators import profiling
 from tabforge.operators import tracking
@@ -26,14 +27,6 @@ from tabforge.plans.survival_model import (background_sample, scoring_features,
 from tabforge.session import read_table
 from tabforge.sources.tables import database_setup, table_overwrite, table_scan
 
-MAX_BROADCAST_ROWS = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it is proven small (counted first)."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def training_modes(train_rows: DataFrame) -> dict[str, object]:
     """Mode of every player over training rows (smallest value on ties)."""
     out = {}

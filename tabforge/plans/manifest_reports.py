@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tabforge.functions import columns as C
 from tabforge.operators import profiling
+from tabforge.operators.joins import bounded_broadcast
 from tabforge.operators.preprocess import category_counts
 from tabforge.plans import passengers as P
 from tabforge.session import read_table
@@ -218,8 +219,10 @@ def ticket_party_sizes(spark: SparkSession, folder: str) -> DataFrame:
         F.countDistinct("voyage_id").alias("n_voyages"))
 
 
-def _late(records: DataFrame, voyages: DataFrame) -> DataFrame:
-    v = voyages.select("voyage_id", "departed_at")
+def late_records(records: DataFrame, voyages: DataFrame) -> DataFrame:
+    """Records entered after their sailing departed, with the delay in whole seconds
+    (rounded down). Works on batch and streaming records alike."""
+    v = bounded_broadcast(voyages.select("voyage_id", "departed_at"))
     joined = records.join(v, "voyage_id")
     delay = (F.unix_micros(F.col("recorded_at").cast("timestamp"))
              - F.unix_micros(F.col("departed_at").cast("timestamp")))
@@ -235,7 +238,7 @@ def late_manifest_records(spark: SparkSession, folder: str) -> DataFrame:
     meet the same voyage row, which a broadcast or skew-split join absorbs.
     """
     df = _both_distinct(spark, folder, [P.KEY, "voyage_id", "recorded_at"])
-    return _late(df, read_table(spark, folder, "voyages"))
+    return late_records(df, read_table(spark, folder, "voyages"))
 
 
 def approx_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
