@@ -14,6 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabforge.functions import columns as C
 from tabforge.functions.columns import value_text
 from tabforge.operators import metrics as M
 from tabforge.operators import model as MD
@@ -51,9 +52,14 @@ def scoring_features(spark: SparkSession, folder: str, distinct: bool = True) ->
     return P.add_features(P.distinct_records(score) if distinct else score, "score")
 
 
+def split_rows(labelled: DataFrame) -> DataFrame:
+    """Labelled feature rows (one per record) with their exact-size, seeded split."""
+    return split_dataset(labelled.drop("split"), P.KEY, P.SPLIT_SEED)
+
+
 def split_labelled(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct labelled feature rows with their exact-size, seeded split."""
-    return split_dataset(labelled_features(spark, folder).drop("split"), P.KEY, P.SPLIT_SEED)
+    return split_rows(labelled_features(spark, folder))
 
 
 # ---------------------------------------------------------------- split and samples
@@ -197,13 +203,19 @@ def evaluate_splits(model: MD.FittedModel, split_rows: DataFrame) -> DataFrame:
 
 def run_trials(spark: SparkSession, folder: str, candidates: list[tuple[float, float]],
                log: bool = True) -> list[Trial]:
+    """Trials on the distinct labelled records of ``folder``'s training manifest."""
+    return run_trials_on(spark, labelled_features(spark, folder), folder, candidates, log)
+
+
+def run_trials_on(spark: SparkSession, labelled: DataFrame, source: str,
+                  candidates: list[tuple[float, float]], log: bool = True) -> list[Trial]:
     """Fit one model per (C, l1_ratio) on the train split and evaluate every split.
 
     The split and the preprocessing are computed once and shared by all trials, since
     only the classifier's parameters vary; the assembled training vectors are persisted
     for the optimiser's passes and released afterwards.
     """
-    split = split_labelled(spark, folder).persist()
+    split = split_rows(labelled).persist()
     train = split.where(F.col("split") == "train")
     base = model_spec()
     state = PP.fit_preprocess_state(train, base)
@@ -219,7 +231,7 @@ def run_trials(spark: SparkSession, folder: str, candidates: list[tuple[float, f
             trial = Trial(i, reg_c, l1_ratio, model, rows, run_id)
             if log:
                 MD.save_model(model, tracking.model_path(spark, run_id))
-                tracking.log_run(spark, run_id, EXPERIMENT, folder, i,
+                tracking.log_run(spark, run_id, EXPERIMENT, source, i,
                                  {"C": reg_c, "l1_ratio": l1_ratio},
                                  _metric_rows(spark, trial),
                                  example[0].asDict() if example else None)
@@ -357,3 +369,27 @@ def precision_recall_curve_points(spark: SparkSession, folder: str) -> DataFrame
 
 def value_as_text(df: DataFrame, column: str) -> "F.Column":
     return value_text(column, df.schema[column].dataType)
+
+
+def numeric_text_to_double(columns: list[str]):
+    """A stateless table function: the named columns as numbers, unparseable text null."""
+    def convert(df: DataFrame) -> DataFrame:
+        return df.withColumns({c: C.coerce_numeric(c) for c in columns if c in df.columns})
+    return convert
+
+
+def apply_function_stage(spark: SparkSession, folder: str) -> DataFrame:
+    """Run a caller's table function (numeric coercion of the numeric inputs) as the
+    first stage of a pipeline whose later stages are the fitted preprocessing; return
+    each labelled record's numeric inputs and assembled model input vector."""
+    from pyspark.ml import Pipeline
+
+    spec = model_spec()
+    rows = labelled_features(spark, folder)
+    stage = PP.FunctionStage(numeric_text_to_double(spec.numeric))
+    prepared = stage.transform(rows)
+    state = PP.fit_preprocess_state(prepared, spec)
+    # The encoder reads its sizes from the indexers' metadata, so fitting needs no rows.
+    pipeline = Pipeline(stages=[stage, *PP.preprocess_stages(spec, state)]).fit(rows.limit(0))
+    out = pipeline.transform(rows)
+    return out.select(P.KEY, *spec.numeric, vector_to_array(PP.FEATURES).alias("features"))
