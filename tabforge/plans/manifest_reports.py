@@ -354,3 +354,95 @@ def cabin_deck_survival(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("passengers"),
         F.count_if(F.col("Survived") == 1).alias("survivors")).withColumn(
         "survival_rate", F.col("survivors") / F.col("passengers"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL stating what several reports above return, over the tables as views
+# under their own names; the tests run it in DuckDB and compare.
+
+LABEL_BALANCE_SQL = """
+WITH d AS (SELECT DISTINCT * FROM manifest_train)
+SELECT Survived, count(*) AS n_rows, count(*) / (SELECT count(*) FROM d) AS share
+FROM d GROUP BY Survived
+"""
+
+SURVIVAL_BY_CLASS_AND_SEX_SQL = """
+WITH d AS (SELECT DISTINCT * FROM manifest_train)
+SELECT Pclass, Sex, count(*) AS n_rows, sum(Survived) AS survivors,
+       sum(Survived) / count(*) AS survival_rate, avg(Age) AS mean_age
+FROM d GROUP BY Pclass, Sex
+"""
+
+NULL_PATTERN_REPORT_SQL = """
+WITH d AS (
+  SELECT 'train' AS source, Age, Fare, Cabin, Embarked FROM (SELECT DISTINCT * FROM manifest_train)
+  UNION ALL
+  SELECT 'score' AS source, Age, Fare, Cabin, Embarked FROM (SELECT DISTINCT * FROM manifest_score))
+SELECT source, Age IS NULL AS age_missing, Fare IS NULL AS fare_missing,
+       Cabin IS NULL AS cabin_missing, Embarked IS NULL AS embarked_missing, count(*) AS n_rows
+FROM d GROUP BY ALL
+"""
+
+FAMILY_SIZE_DISTRIBUTION_SQL = """
+WITH d AS (SELECT DISTINCT * FROM manifest_train)
+SELECT SibSp + Parch AS FamilySize, count(*) AS n_rows,
+       count(*) / (SELECT count(*) FROM d) AS share, avg(Survived) AS survival_rate
+FROM d GROUP BY 1
+"""
+
+DEDUPE_MANIFEST_RECORDS_SQL = """
+SELECT *, count(*) AS copies FROM manifest_train GROUP BY ALL
+"""
+
+FARE_SUMMARY_BY_CLASS_SQL = """
+WITH d AS (
+  SELECT Pclass, Fare FROM (SELECT DISTINCT * FROM manifest_train)
+  UNION ALL
+  SELECT Pclass, Fare FROM (SELECT DISTINCT * FROM manifest_score))
+SELECT Pclass, count(*) AS n_rows, count(*) FILTER (WHERE Fare IS NULL) AS n_fare_null,
+       count(*) FILTER (WHERE Fare = 0) AS n_fare_zero, min(Fare) AS min_fare,
+       max(Fare) AS max_fare, avg(Fare) AS mean_fare, stddev_pop(Fare) AS stddev_fare
+FROM d GROUP BY Pclass
+"""
+
+AGE_BAND_SURVIVAL_SQL = """
+WITH d AS (SELECT DISTINCT * FROM manifest_train)
+SELECT CAST(10 * floor(Age / 10) AS INTEGER) AS band_start, count(*) AS n_rows,
+       avg(Survived) AS survival_rate
+FROM d GROUP BY 1
+"""
+
+CABIN_DECK_SURVIVAL_SQL = """
+WITH d AS (SELECT DISTINCT * FROM manifest_train)
+SELECT CASE WHEN Cabin IS NULL OR Cabin = '' THEN 'none' ELSE substr(Cabin, 1, 1) END AS deck,
+       count(*) AS passengers, count(*) FILTER (WHERE Survived = 1) AS survivors,
+       count(*) FILTER (WHERE Survived = 1) / count(*) AS survival_rate
+FROM d GROUP BY 1
+"""
+
+LATE_MANIFEST_RECORDS_SQL = """
+WITH d AS (
+  SELECT PassengerId, 'train' AS source, voyage_id, recorded_at
+  FROM (SELECT DISTINCT * FROM manifest_train)
+  UNION ALL
+  SELECT PassengerId, 'score' AS source, voyage_id, recorded_at
+  FROM (SELECT DISTINCT * FROM manifest_score))
+SELECT d.PassengerId, d.source, d.voyage_id, d.recorded_at, v.departed_at,
+       CAST(floor((epoch_us(d.recorded_at) - epoch_us(v.departed_at)) / 1000000) AS BIGINT)
+         AS delay_seconds
+FROM d JOIN voyages v USING (voyage_id)
+WHERE d.recorded_at > v.departed_at
+"""
+
+# Query name -> statement, for the queries above.
+REPORT_SQL = {
+    "label_balance": LABEL_BALANCE_SQL,
+    "survival_by_class_and_sex": SURVIVAL_BY_CLASS_AND_SEX_SQL,
+    "null_pattern_report": NULL_PATTERN_REPORT_SQL,
+    "family_size_distribution": FAMILY_SIZE_DISTRIBUTION_SQL,
+    "dedupe_manifest_records": DEDUPE_MANIFEST_RECORDS_SQL,
+    "fare_summary_by_class": FARE_SUMMARY_BY_CLASS_SQL,
+    "age_band_survival": AGE_BAND_SURVIVAL_SQL,
+    "cabin_deck_survival": CABIN_DECK_SURVIVAL_SQL,
+    "late_manifest_records": LATE_MANIFEST_RECORDS_SQL,
+}

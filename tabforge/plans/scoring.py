@@ -194,5 +194,6 @@ def write_features_by_voyage(spark: SparkSession, folder: str, hot_voyage: int =
     feats = P.add_features(train, "train")
     write_partitions(feats, out, ["voyage_id"])
     write_partitions(feats.where(F.col("voyage_id") == hot_voyage), out, ["voyage_id"])
-    back = spark.read.parquet(out)
-    return back.select(*feats.columns)
+    # Reading with the written schema keeps the partition column's type (inference
+    # would make small sailing ids int).
+    return spark.read.schema(feats.schema).parquet(out).select(*feats.columns)
