@@ -22,7 +22,7 @@ from tabforge.operators import preprocess as PP
 from tabforge.operators import tracking
 from tabforge.operators.sampling import sample_rows, split_dataset
 from tabforge.plans import passengers as P
-from tabforge.session import read_table
+from tabforge.session import cut_lineage, read_table
 
 EXPERIMENT = "survival"
 MODEL_NAME = "survival"
@@ -215,7 +215,9 @@ def run_trials_on(spark: SparkSession, labelled: DataFrame, source: str,
     only the classifier's parameters vary; the assembled training vectors are persisted
     for the optimiser's passes and released afterwards.
     """
-    split = split_rows(labelled).persist()
+    # The split rows feed every trial's fit and evaluation: store them once in the
+    # shared checkpoint folder, so a lost executor costs a re-read, not a recompute.
+    split = cut_lineage(split_rows(labelled))
     train = split.where(F.col("split") == "train")
     base = model_spec()
     state = PP.fit_preprocess_state(train, base)
@@ -238,7 +240,6 @@ def run_trials_on(spark: SparkSession, labelled: DataFrame, source: str,
             trials.append(trial)
     finally:
         features.unpersist()
-        split.unpersist()
     return trials
 
 
