@@ -197,3 +197,25 @@ def write_features_by_voyage(spark: SparkSession, folder: str, hot_voyage: int =
     # Reading with the written schema keeps the partition column's type (inference
     # would make small sailing ids int).
     return spark.read.schema(feats.schema).parquet(out).select(*feats.columns)
+
+
+def calibration_by_band(spark: SparkSession, folder: str, bands: int = 10) -> DataFrame:
+    """How well the stored model's probabilities match outcomes on held-out rows.
+
+    The test split (never used for fitting) is scored with probabilities, cut into
+    ``bands`` equal-width probability bands, and each band reports its rows, mean
+    predicted probability and observed survival rate: one grouped aggregation.
+    """
+    from tabforge.plans.survival_model import split_labelled
+
+    pipeline, inputs, _ = stored_model(spark, folder)
+    test = split_labelled(spark, folder).where(F.col("split") == "test")
+    scored = MD.score(pipeline, test, inputs, with_probability=True)
+    band = F.least(F.floor(F.col("probability") * bands), F.lit(bands - 1)).cast("int")
+    return (scored.groupBy(band.alias("band"))
+            .agg(F.count(F.lit(1)).alias("n_rows"),
+                 F.avg("probability").alias("mean_probability"),
+                 F.avg(F.col(P.LABEL).cast("double")).alias("observed_rate"))
+            .select((F.col("band") / bands).alias("band_start"),
+                    ((F.col("band") + 1) / bands).alias("band_end"),
+                    "n_rows", "mean_probability", "observed_rate"))
