@@ -27,18 +27,19 @@ def _score(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "manifest_score")
 
 
-def _distinct_train(spark, folder) -> DataFrame:
-    return P.distinct_records(_train(spark, folder))
+def _distinct_train(spark, folder, columns: list[str] | None = None) -> DataFrame:
+    return P.distinct_records(_train(spark, folder), columns)
 
 
-def _distinct_score(spark, folder) -> DataFrame:
-    return P.distinct_records(_score(spark, folder))
+def _distinct_score(spark, folder, columns: list[str] | None = None) -> DataFrame:
+    return P.distinct_records(_score(spark, folder), columns)
 
 
 def _both_distinct(spark, folder, columns: list[str]) -> DataFrame:
     """Distinct records of both manifests with a ``source`` column; Survived null for score."""
-    t = _distinct_train(spark, folder).withColumn("source", F.lit("train"))
-    s = (_distinct_score(spark, folder).withColumn("source", F.lit("score"))
+    t = _distinct_train(spark, folder, columns).withColumn("source", F.lit("train"))
+    score_cols = [c for c in columns if c != "Survived"]
+    s = (_distinct_score(spark, folder, score_cols).withColumn("source", F.lit("score"))
          .withColumn("Survived", F.lit(None).cast("int")))
     return t.select(*columns, "source").unionByName(s.select(*columns, "source"))
 
@@ -83,7 +84,7 @@ def column_modes(spark: SparkSession, folder: str) -> DataFrame:
 
 def label_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Survivors and non-survivors among distinct labelled records, with their shares."""
-    df = _distinct_train(spark, folder)
+    df = _distinct_train(spark, folder, ["Survived"])
     counts = df.groupBy("Survived").agg(F.count(F.lit(1)).alias("n_rows"))
     return with_share(counts).select("Survived", "n_rows", "share")
 
@@ -154,7 +155,7 @@ def survival_by_title_and_cabin(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def survival_by_class_and_sex(spark: SparkSession, folder: str) -> DataFrame:
-    df = _distinct_train(spark, folder)
+    df = _distinct_train(spark, folder, ["Pclass", "Sex", "Survived", "Age"])
     return df.groupBy("Pclass", "Sex").agg(
         F.count(F.lit(1)).alias("n_rows"), F.sum("Survived").cast("bigint").alias("survivors"),
         (F.sum("Survived") / F.count(F.lit(1))).alias("survival_rate"),
@@ -166,7 +167,7 @@ def survival_by_voyage(spark: SparkSession, folder: str) -> DataFrame:
 
     Records are aggregated per voyage first, so the join is sailing-sized on both sides.
     """
-    per = _distinct_train(spark, folder).groupBy("voyage_id").agg(
+    per = _distinct_train(spark, folder, ["voyage_id", "Survived"]).groupBy("voyage_id").agg(
         F.count(F.lit(1)).alias("n_records"), F.avg("Survived").alias("survival_rate"))
     voyages = read_table(spark, folder, "voyages").select("voyage_id", "ship_name",
                                                           "departed_at", "capacity")
@@ -176,7 +177,7 @@ def survival_by_voyage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def survival_by_embarkation_port(spark: SparkSession, folder: str) -> DataFrame:
-    per = _distinct_train(spark, folder).groupBy("Embarked").agg(
+    per = _distinct_train(spark, folder, ["Embarked", "Survived", "Fare"]).groupBy("Embarked").agg(
         F.count(F.lit(1)).alias("n_rows"), F.avg("Survived").alias("survival_rate"),
         F.avg("Fare").alias("mean_fare"))
     ports = read_table(spark, folder, "ports").select(F.col("port_code"), "port_name")
@@ -195,14 +196,15 @@ def fare_summary_by_class(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def age_band_survival(spark: SparkSession, folder: str) -> DataFrame:
-    df = _distinct_train(spark, folder)
+    df = _distinct_train(spark, folder, ["Age", "Survived"])
     band = (F.floor(F.col("Age") / 10) * 10).cast("int")
     return df.groupBy(band.alias("band_start")).agg(
         F.count(F.lit(1)).alias("n_rows"), F.avg("Survived").alias("survival_rate"))
 
 
 def family_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    feats = P.add_features(_distinct_train(spark, folder))
+    feats = _distinct_train(spark, folder, ["SibSp", "Parch", "Survived"]).withColumn(
+        "FamilySize", C.sum_columns("SibSp", "Parch"))
     counts = feats.groupBy("FamilySize").agg(F.count(F.lit(1)).alias("n_rows"),
                                              F.avg("Survived").alias("survival_rate"))
     return with_share(counts).select("FamilySize", "n_rows", "share", "survival_rate")
@@ -347,7 +349,7 @@ def voyage_load_vs_capacity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cabin_deck_survival(spark: SparkSession, folder: str) -> DataFrame:
-    df = _distinct_train(spark, folder)
+    df = _distinct_train(spark, folder, ["Cabin", "Survived"])
     deck = F.when(F.col("Cabin").isNull() | (F.col("Cabin") == ""), F.lit("none")).otherwise(
         F.substring("Cabin", 1, 1))
     return df.groupBy(deck.alias("deck")).agg(

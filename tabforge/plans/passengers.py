@@ -51,10 +51,17 @@ TRAIN_HEADER = "PassengerId,Survived,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare
 SCORE_HEADER = "PassengerId,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked"
 
 
-def distinct_records(df: DataFrame) -> DataFrame:
-    """One row per record. Rows equal in PassengerId are exact copies, so a whole-row
-    distinct keeps one per record; it plans as a hash aggregation with a map-side
-    partial step, which collapses copies before the shuffle."""
+def distinct_records(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per record, restricted to ``columns`` (plus the key) when given.
+
+    Rows equal in PassengerId are exact copies, so a distinct over the key and any
+    other columns keeps one row per record. Projecting first means the scan reads and
+    the shuffle carries only those columns; the distinct plans as a hash aggregation
+    with a map-side partial step, which collapses copies before the shuffle, and the
+    key in the hash spreads a hot sailing's records over all tasks.
+    """
+    if columns is not None:
+        df = df.select(KEY, *[c for c in columns if c != KEY])
     return df.distinct()
 
 
