@@ -436,6 +436,63 @@ FROM d JOIN voyages v USING (voyage_id)
 WHERE d.recorded_at > v.departed_at
 """
 
+SURVIVAL_BY_VOYAGE_SQL = """
+WITH d AS (SELECT DISTINCT * FROM manifest_train),
+per AS (SELECT voyage_id, count(*) AS n_records, avg(Survived) AS survival_rate
+        FROM d GROUP BY voyage_id)
+SELECT per.voyage_id, v.ship_name, v.departed_at, v.capacity, per.n_records, per.survival_rate,
+       per.n_records / v.capacity AS load
+FROM per LEFT JOIN voyages v USING (voyage_id)
+"""
+
+SURVIVAL_BY_EMBARKATION_PORT_SQL = """
+WITH d AS (SELECT DISTINCT * FROM manifest_train),
+per AS (SELECT Embarked, count(*) AS n_rows, avg(Survived) AS survival_rate,
+               avg(Fare) AS mean_fare FROM d GROUP BY Embarked)
+SELECT per.Embarked, p.port_name, per.n_rows, per.survival_rate, per.mean_fare
+FROM per LEFT JOIN ports p ON p.port_code = per.Embarked
+"""
+
+TICKET_PARTY_SIZES_SQL = """
+WITH d AS (
+  SELECT Ticket, Fare, voyage_id, Survived, 1 AS labelled FROM (SELECT DISTINCT * FROM manifest_train)
+  UNION ALL
+  SELECT Ticket, Fare, voyage_id, NULL AS Survived, 0 AS labelled
+  FROM (SELECT DISTINCT * FROM manifest_score))
+SELECT Ticket, count(*) AS party_size, sum(labelled) AS n_labelled,
+       coalesce(sum(Survived), 0) AS survivors, count(DISTINCT Fare) AS n_fares,
+       count(DISTINCT voyage_id) AS n_voyages
+FROM d GROUP BY Ticket
+"""
+
+VOYAGE_LOAD_VS_CAPACITY_SQL = """
+WITH d AS (
+  SELECT DISTINCT PassengerId, voyage_id, 1 AS labelled FROM manifest_train
+  UNION ALL
+  SELECT DISTINCT PassengerId, voyage_id, 0 AS labelled FROM manifest_score),
+per AS (SELECT voyage_id, count(*) AS records, sum(labelled) AS labelled FROM d GROUP BY voyage_id)
+SELECT v.voyage_id, v.ship_name, v.departed_at, v.capacity, coalesce(per.records, 0) AS records,
+       coalesce(per.labelled, 0) AS labelled,
+       CASE WHEN v.capacity IS NULL OR v.capacity = 0 THEN NULL
+            ELSE coalesce(per.records, 0) / v.capacity END AS load_ratio,
+       CASE WHEN v.capacity IS NULL THEN NULL ELSE coalesce(per.records, 0) > v.capacity END
+         AS over_capacity
+FROM voyages v LEFT JOIN per USING (voyage_id)
+"""
+
+TITLE_FREQUENCIES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM manifest_train),
+t AS (SELECT regexp_extract(Name, '([A-Za-z]+)\\.', 1) AS raw_title, Survived FROM d)
+SELECT raw_title,
+       CASE WHEN raw_title IN ('Mlle', 'Mme', 'Ms') THEN 'Miss'
+            WHEN raw_title IN ('Lady', 'Dona', 'Countess') THEN 'Mrs'
+            WHEN raw_title IN ('Dr', 'Master', 'Major', 'Capt', 'Sir', 'Don') THEN 'Mr'
+            WHEN raw_title IN ('Jonkheer', 'Col', 'Rev') THEN 'Other'
+            ELSE raw_title END AS title,
+       count(*) AS n_rows, avg(Survived) AS survival_rate
+FROM t GROUP BY ALL
+"""
+
 # Query name -> statement, for the queries above.
 REPORT_SQL = {
     "label_balance": LABEL_BALANCE_SQL,
@@ -447,4 +504,9 @@ REPORT_SQL = {
     "age_band_survival": AGE_BAND_SURVIVAL_SQL,
     "cabin_deck_survival": CABIN_DECK_SURVIVAL_SQL,
     "late_manifest_records": LATE_MANIFEST_RECORDS_SQL,
+    "survival_by_voyage": SURVIVAL_BY_VOYAGE_SQL,
+    "survival_by_embarkation_port": SURVIVAL_BY_EMBARKATION_PORT_SQL,
+    "ticket_party_sizes": TICKET_PARTY_SIZES_SQL,
+    "voyage_load_vs_capacity": VOYAGE_LOAD_VS_CAPACITY_SQL,
+    "title_frequencies": TITLE_FREQUENCIES_SQL,
 }
