@@ -93,16 +93,32 @@ def column_modes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def approx_distinct_counts(df: DataFrame, rsd: float = 0.01,
-                           exact_below: int = 1000) -> DataFrame:
-    """Distinct non-null values per column from a HyperLogLog++ sketch (one pass).
-
-    Columns whose estimate is small are then counted exactly in a second, cheap pass:
-    few distinct values keep the partial aggregation tiny.
+def _sketch_input(df: DataFrame, name: str) -> Column:
+    """Column in a type the HLL sketch accepts: ints, longs and text as they are,
+    anything else as its text (distinct values keep distinct texts)."""
+    dt = df.schema[name].dataType
+    c = F.col(f"`{name}`")
+    if isinstance(dt, (T.IntegerType, T.LongType, T.StringType, T.BinaryType)):
+        return c
+    return c.cast("string")
+
+
+def approx_distinct_counts(df: DataFrame, lg_config_k: int = 14, exact_below: int = 1000,
+                           merge_groups: int = 512) -> DataFrame:
+    """Distinct non-null values per column from mergeable HyperLogLog sketches.
+
+    Sketches are built per input partition and merged in two levels: first into
+    ``merge_groups`` groups (spread over many reducers), then into one, so the final
+    task merges a bounded number of sketches however many tasks read the table. With
+    ``lg_config_k = 14`` the relative standard error is about 0.8%. Columns whose
+    estimate is small are then counted exactly in a second, cheap pass.
     """
     names = df.columns
-    est = df.agg(*[F.approx_count_distinct(F.col(f"`{c}`"), rsd).alias(f"a{i}")
-                   for i, c in enumerate(names)]).first()
+    group = F.pmod(F.spark_partition_id(), F.lit(merge_groups)).alias("__g")
+    partial = df.groupBy(group).agg(*[F.hll_sketch_agg(_sketch_input(df, c), lg_config_k)
+                                      .alias(f"s{i}") for i, c in enumerate(names)])
+    est = partial.agg(*[F.hll_sketch_estimate(F.hll_union_agg(f"s{i}")).alias(f"a{i}")
+                        for i in range(len(names))]).first()
     small = [c for i, c in enumerate(names) if est[f"a{i}"] < exact_below]
     exact = {}
     if small:
