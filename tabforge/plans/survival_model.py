@@ -8,6 +8,7 @@ logistic regression, and metrics are grouped aggregations. Only model-sized stat
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.functions import vector_to_array
@@ -208,12 +209,15 @@ def run_trials(spark: SparkSession, folder: str, candidates: list[tuple[float, f
 
 
 def run_trials_on(spark: SparkSession, labelled: DataFrame, source: str,
-                  candidates: list[tuple[float, float]], log: bool = True) -> list[Trial]:
+                  candidates: list[tuple[float, float]], log: bool = True,
+                  parallelism: int = 4) -> list[Trial]:
     """Fit one model per (C, l1_ratio) on the train split and evaluate every split.
 
     The split and the preprocessing are computed once and shared by all trials, since
     only the classifier's parameters vary; the assembled training vectors are persisted
-    for the optimiser's passes and released afterwards.
+    for the optimiser's passes and released afterwards. Up to ``parallelism`` fits run
+    at once: each optimiser pass is a small job, so concurrent fits keep the cluster
+    busy. Trials are numbered, logged and compared in candidate order.
     """
     # The split rows feed every trial's fit and evaluation: store them once in the
     # shared checkpoint folder, so a lost executor costs a re-read, not a recompute.
@@ -224,10 +228,14 @@ def run_trials_on(spark: SparkSession, labelled: DataFrame, source: str,
     features = MD.training_features(train, base, state).persist()
     example = train.select(*base.inputs).limit(1).collect()
     trials = []
+
+    def fit(candidate: tuple[float, float]) -> MD.FittedModel:
+        return MD.fit_model(train, model_spec(*candidate), state, features)
+
     try:
-        for i, (reg_c, l1_ratio) in enumerate(candidates, start=1):
-            spec = model_spec(reg_c, l1_ratio)
-            model = MD.fit_model(train, spec, state, features)
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(candidates)))) as pool:
+            models = list(pool.map(fit, candidates))
+        for i, ((reg_c, l1_ratio), model) in enumerate(zip(candidates, models), start=1):
             rows = [r.asDict() for r in evaluate_splits(model, split).collect()]
             run_id = tracking.new_run_id()
             trial = Trial(i, reg_c, l1_ratio, model, rows, run_id)
