@@ -216,8 +216,9 @@ def run_trials_on(spark: SparkSession, labelled: DataFrame, source: str,
     The split and the preprocessing are computed once and shared by all trials, since
     only the classifier's parameters vary; the assembled training vectors are persisted
     for the optimiser's passes and released afterwards. Up to ``parallelism`` fits run
-    at once: each optimiser pass is a small job, so concurrent fits keep the cluster
-    busy. Trials are numbered, logged and compared in candidate order.
+    at once, each followed by its evaluation: each optimiser pass is a small job, so
+    concurrent fits keep the cluster busy. Trials are numbered, logged and compared
+    in candidate order.
     """
     # The split rows feed every trial's fit and evaluation: store them once in the
     # shared checkpoint folder, so a lost executor costs a re-read, not a recompute.
@@ -229,14 +230,14 @@ def run_trials_on(spark: SparkSession, labelled: DataFrame, source: str,
     example = train.select(*base.inputs).limit(1).collect()
     trials = []
 
-    def fit(candidate: tuple[float, float]) -> MD.FittedModel:
-        return MD.fit_model(train, model_spec(*candidate), state, features)
+    def fit_and_evaluate(candidate: tuple[float, float]) -> tuple[MD.FittedModel, list[dict]]:
+        model = MD.fit_model(train, model_spec(*candidate), state, features)
+        return model, [r.asDict() for r in evaluate_splits(model, split).collect()]
 
     try:
         with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(candidates)))) as pool:
-            models = list(pool.map(fit, candidates))
-        for i, ((reg_c, l1_ratio), model) in enumerate(zip(candidates, models), start=1):
-            rows = [r.asDict() for r in evaluate_splits(model, split).collect()]
+            fitted = list(pool.map(fit_and_evaluate, candidates))
+        for i, ((reg_c, l1_ratio), (model, rows)) in enumerate(zip(candidates, fitted), start=1):
             run_id = tracking.new_run_id()
             trial = Trial(i, reg_c, l1_ratio, model, rows, run_id)
             if log:
