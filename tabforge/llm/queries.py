@@ -2,19 +2,61 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabforge.llm.line_templates import drop_recurring_lines
+from tabforge.llm.mixing import mixed_sizes
+from tabforge.llm.pieces import decode, encode, read_vocabulary
+from tabforge.llm.quality import quality_decisions
 from tabforge.llm.simhash import near_duplicate_groups
+from tabforge.llm.token_files import read_token_files, write_token_files
 from tabforge.llm.top_k import top_matches
 from tabforge.llm.vector_dedup import near_duplicate_vectors
-from tabforge.session import read_table
+from tabforge.llm.warc import read_index, write_archives
+from tabforge.session import fresh_folder, read_table, ship_package
 
 
-def document_fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's SimHash fingerprint (16 hex digits) and near-duplicate group."""
-    groups = near_duplicate_groups(read_table(spark, folder, "documents"))
-    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+def tokenizer_path(name: str) -> str:
+    """A tokenizer's file in the folder that the environment names in TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality, given its text and its site's record, and the decision."""
+    return quality_decisions(read_table(spark, folder, "documents"),
+                             read_table(spark, folder, "labels"))
+
+
+def piece_encoded(docs: DataFrame, model_file: str) -> DataFrame:
+    """Piece ids of every text: doc_id, n_pieces, piece_ids, and ``restored``, whether
+    decoding them gives the text back. A null text has null for all three."""
+    ship_package(docs.sparkSession)
+    vocabulary = read_vocabulary(model_file)
+    return (docs.select("doc_id", "text", encode(F.col("text"), vocabulary).alias("piece_ids"))
+            .withColumn("restored", decode(F.col("piece_ids"), vocabulary) == F.col("text"))
+            .select("doc_id", F.when(F.col("text").isNotNull(), F.size("piece_ids"))
+                    .alias("n_pieces"), "piece_ids", "restored"))
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of every document."""
+    return piece_encoded(read_table(spark, folder, "documents"),
+                         tokenizer_path("piece_bpe_32k.model"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every page, then list the captures from the archives' merged index."""
+    archives = fresh_folder(spark, "archives")
+    write_archives(read_table(spark, folder, "pages"), archives)
+    return read_index(spark, archives)
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How much the mix of all sources takes of every document."""
+    return mixed_sizes(read_table(spark, folder, "documents"))
 
 
 def most_similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,3 +67,22 @@ def most_similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def vector_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every vector's near-duplicate links and group within its label."""
     return near_duplicate_vectors(read_table(spark, folder, "embeddings"))
+
+
+def document_fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SimHash fingerprint (16 hex digits) and near-duplicate group."""
+    groups = near_duplicate_groups(read_table(spark, folder, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents' token ids to compressed files and list what the files hold."""
+    files = fresh_folder(spark, "tokens")
+    write_token_files(read_table(spark, folder, "documents"), tokenizer_path("word_bpe_49k.json"),
+                      files)
+    return read_token_files(spark, files)
+
+
+def documents_without_recurring_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents, without the lines that recur across them."""
+    return drop_recurring_lines(read_table(spark, folder, "documents"))
