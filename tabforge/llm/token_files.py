@@ -11,27 +11,29 @@ checkpoint from which decoding can start. The container is Parquet, a row per bl
 from __future__ import annotations
 
 import os
-import re
 import zlib
-from collections import Counter
 from collections.abc import Iterator
-from itertools import chain
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabforge.operators.joins import bounded_broadcast
-from tabforge.session import ship_package
+from tabforge.session import fresh_folder, ship_package
 
 LANES = 1024
 CHECKPOINT_STEPS = 128
 BLOCK_IDS = 1 << 18
 LOWEST = np.uint64(1 << 31)  # a lane's state stays at or above this
 WORD = np.uint64(32)  # bits that a lane moves to or from the stream at once
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 2_000_000
+ROWS_AT_ONCE = 4096
+SEPARATOR = "\x01"
 
+TOKENS = "doc_id long, part int, before long, ids binary"
 BLOCK = ("part int, before long, n_ids long, doc_ids array<long>, lengths array<long>, "
          "lanes int, words binary, states binary, checksum long")
 BLOCK_SCHEMA = pa.schema([
@@ -43,7 +45,7 @@ DOCUMENT = "doc_id long, part int, before long, n_tokens long, ids_crc32 long"
 
 
 class Tokenizer:
-    """A tokenizers model that remembers the ids of words.
+    """A tokenizers model that encodes every different word once and remembers its ids.
 
     The model must treat white space as a boundary that leaves no token behind, as models
     with word-end marks do; then a text's ids are the ids of its words, one after another.
@@ -54,32 +56,60 @@ class Tokenizer:
         from tokenizers import Tokenizer as Model
 
         self.model = Model.from_str(definition)
-        self.known: dict[str, list[int]] = {}
-        self.words = re.compile("[^ \n]+").findall
-
-    def learn(self, words: set[str]) -> None:
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        new = list(words - self.known.keys())
-        for word, found in zip(new, self.model.encode_batch(new, add_special_tokens=False)):
-            self.known[word] = found.ids
-
-    def encode(self, texts: list[str | None], end_id: int) -> list[np.ndarray]:
-        split = [self.words(t or "") for t in texts]
-        self.learn(set(chain.from_iterable(split)))
-        ids, end = self.known.__getitem__, [end_id]
-        return [np.fromiter(chain(chain.from_iterable(map(ids, words)), end), dtype=np.int32)
-                for words in split]
-
-    def count(self, texts: list[str | None], end_id: int, size: int) -> np.ndarray:
-        """How often each id occurs in the texts."""
-        words = Counter(chain.from_iterable(self.words(t or "") for t in texts))
-        self.learn(set(words))
-        counts = Counter({end_id: len(texts)})
-        for word, n in words.items():
-            for i in self.known[word]:
-                counts[i] += n
-        return np.bincount(list(counts.keys()), list(counts.values()), size).astype(np.int64)
+        self.between = self._ids([SEPARATOR])[0]
+        self.forget()
+
+    def forget(self) -> None:
+        self.words = pa.array([], pa.string())
+        self.ids = np.empty(0, dtype=np.int32)
+        self.lengths = np.empty(0, dtype=np.int64)
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        found = self.model.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(f.ids, dtype=np.int32) for f in found]
+
+    def _learn(self, words: pa.Array) -> None:
+        """Encode words many at a time, with a separator between them."""
+        apart = pc.match_substring(words, SEPARATOR)
+        plain, odd = words.filter(pc.invert(apart)), words.filter(apart)
+        texts = [f" {SEPARATOR} ".join(plain[i:i + 1000].to_pylist())
+                 for i in range(0, len(plain), 1000)]
+        lengths = []
+        for i, ids in enumerate(found := self._ids(texts)):
+            gaps = np.flatnonzero(ids == self.between)
+            lengths.append(np.diff(np.concatenate([[-1], gaps, [len(ids)]])) - 1)
+            found[i] = np.delete(ids, gaps)
+        single = self._ids(odd.to_pylist())
+        self.words = pa.concat_arrays([self.words, plain, odd])
+        self.ids = np.concatenate([self.ids, *found, *single])
+        self.lengths = np.concatenate([self.lengths, *lengths, [len(i) for i in single]]) \
+            .astype(np.int64)
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts, each text closed by ``end_id``, and where each text ends."""
+        if len(self.words) > REMEMBERED_WORDS:
+            self.forget()
+        # Punctuation that closes a word is a token apart in any case; so fewer words differ.
+        spaced = pc.replace_substring_regex(pc.fill_null(texts, ""),
+                                            r"(\p{L})([.,]+)([ \n]|$)", r"\1 \2\3")
+        split = pc.ascii_split_whitespace(spaced)
+        coded = split.flatten().dictionary_encode()
+        new = coded.dictionary.filter(pc.invert(pc.is_in(coded.dictionary, self.words)))
+        if len(new):
+            self._learn(new)
+        place = pc.index_in(coded.dictionary, self.words).to_numpy()[coded.indices.to_numpy()]
+        lengths = self.lengths[place]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        starts = (np.cumsum(self.lengths) - self.lengths)[place]
+        ids = self.ids[np.repeat(starts - ends[:-1], lengths) + np.arange(ends[-1])]
+        text_ends = ends[np.cumsum(pc.list_value_length(split).to_numpy())]
+        return np.insert(ids, text_ends, end_id), text_ends + np.arange(1, len(texts) + 1)
+
+
+@lru_cache(maxsize=1)
+def tokenizer(definition: str) -> Tokenizer:
+    """The worker's own tokenizer, which later tasks find with the words it has seen."""
+    return Tokenizer(definition)
 
 
 class FrequencyTable:
@@ -141,39 +171,59 @@ def decode_block(lanes: int, words: bytes, states: bytes, n_ids: int, table: Fre
     return out.ravel()[start - begin * lanes:stop - begin * lanes]
 
 
-def _counts(definition: str, end_id: int, size: int):
+def _tokens(definition: str, end_id: int, kind: str):
+    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = 0
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                rows = batch.slice(start, ROWS_AT_ONCE)
+                ids, ends = tokenizer(definition).encode(rows.column("text"), end_id)
+                cuts = np.concatenate([[0], ends]) * np.dtype(kind).itemsize
+                packed = pa.Array.from_buffers(
+                    pa.large_binary(), len(ends),
+                    [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(ids.astype(kind))])
+                yield pa.record_batch(
+                    [rows.column("doc_id"), rows.column("part"),
+                     before + np.concatenate([[0], ends[:-1]]), packed.cast(pa.binary())],
+                    names=["doc_id", "part", "before", "ids"])
+                before += len(ids)
+    return tokens
+
+
+def _counts(kind: str, size: int):
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, total = Tokenizer(definition), np.zeros(size, dtype=np.int64)
+        total = np.zeros(size, dtype=np.int64)
         for batch in batches:
-            total += tokenizer.count(batch.column(0).to_pylist(), end_id, size)
+            for ids in batch.column("ids"):
+                total += np.bincount(np.frombuffer(ids.as_buffer(), kind), minlength=size)
         seen = np.flatnonzero(total)
         yield pa.record_batch([seen, total[seen]], names=["id", "n"])
     return counts
 
 
-def _blocks(definition: str, end_id: int, counts):
+def _blocks(kind: str, counts):
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, table = Tokenizer(definition), FrequencyTable(counts.value)
-        before, doc_ids, texts, size = 0, [], [], 0
+        table = FrequencyTable(counts.value)
+        part, first, doc_ids, texts, size = 0, 0, [], [], 0
 
         def block() -> pa.RecordBatch:
-            ids = np.concatenate(texts)
-            row = (part, before, len(ids), doc_ids, [len(t) for t in texts],
-                   *encode_block(ids, table), zlib.crc32(ids.tobytes()))
+            ids = np.concatenate(texts).astype("<u4")
+            row = (part, first, len(ids), doc_ids, [len(t) for t in texts],
+                   *encode_block(ids, table), zlib.crc32(ids))
             return pa.record_batch([[x] for x in row], schema=BLOCK_SCHEMA)
 
         for batch in batches:
-            part = batch.column("part")[0].as_py()
-            for start in range(0, batch.num_rows, 256):
-                rows = batch.slice(start, 256)
-                for doc_id, ids in zip(rows.column("doc_id").to_pylist(),
-                                       tokenizer.encode(rows.column("text").to_pylist(), end_id)):
-                    doc_ids.append(doc_id)
-                    texts.append(ids)
-                    size += len(ids)
-                    if size >= BLOCK_IDS:
-                        yield block()
-                        before, doc_ids, texts, size = before + size, [], [], 0
+            for doc_id, at, before, ids in zip(*(batch.column(c).to_pylist() for c in
+                                                 ("doc_id", "part", "before")), batch.column("ids")):
+                # A task may read pieces of several parts; a block never spans them.
+                if texts and (size >= BLOCK_IDS or (at, before) != (part, first + size)):
+                    yield block()
+                    doc_ids, texts, size = [], [], 0
+                if not texts:
+                    part, first = at, before
+                doc_ids.append(doc_id)
+                texts.append(np.frombuffer(ids.as_buffer(), kind))
+                size += len(texts[-1])
         if texts:
             yield block()
     return blocks
@@ -184,27 +234,32 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
 
     Texts are encoded whole, without special tokens; a null text is empty; ``end_id``
     closes each document. Documents lie in ascending doc_id order, a null doc_id first,
-    repeated ids by their text's hash. Other columns are ignored.
+    repeated ids by their text's hash. Other columns are ignored. The plain ids are kept in
+    the session's workspace between counting and coding them.
     """
     spark = docs.sparkSession
     ship_package(spark)
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
     size = max(Tokenizer(definition).model.get_vocab_size(), end_id + 1)
-    (docs.select("text").mapInArrow(_counts(definition, end_id, size), "id long, n long")
-     .groupBy("id").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/frequencies"))
-    counts = spark.sparkContext.broadcast(_read_counts(spark, folder, size))
+    kind = "<u2" if size <= 1 << 16 else "<u4"
     ordered = (docs.select("doc_id", "text", F.xxhash64("text").alias("_tie"))
                .repartitionByRange("doc_id", "_tie").sortWithinPartitions("doc_id", "_tie")
                .select("doc_id", "text", F.spark_partition_id().alias("part")))
-    (ordered.mapInArrow(_blocks(definition, end_id, counts), BLOCK)
-     .write.parquet(f"{folder}/blocks"))
+    plain = fresh_folder(spark, "token-ids")
+    (ordered.mapInArrow(_tokens(definition, end_id, kind), TOKENS)
+     .write.option("compression", "zstd").parquet(plain))
+    tokens = spark.read.parquet(plain)
+    (tokens.select("ids").mapInArrow(_counts(kind, size), "id long, n long")
+     .groupBy("id").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/frequencies"))
+    counts = spark.sparkContext.broadcast(_read_counts(spark, folder))
+    tokens.mapInArrow(_blocks(kind, counts), BLOCK).write.parquet(f"{folder}/blocks")
 
 
-def _read_counts(spark: SparkSession, folder: str, size: int = 0) -> np.ndarray:
+def _read_counts(spark: SparkSession, folder: str) -> np.ndarray:
     """The corpus counts by id; at most a row for each entry of the vocabulary."""
     rows = spark.read.parquet(f"{folder}/frequencies").toPandas().astype("int64")
-    return np.bincount(rows["id"], rows["n"], size).astype(np.int64)
+    return np.bincount(rows["id"], rows["n"]).astype(np.int64)
 
 
 def _documents(counts):
@@ -213,15 +268,15 @@ def _documents(counts):
         for batch in batches:
             for block in batch.to_pylist():
                 ids = decode_block(block["lanes"], block["words"], block["states"],
-                                   block["n_ids"], table)
-                if zlib.crc32(ids.tobytes()) != block["checksum"]:
+                                   block["n_ids"], table).astype("<u4")
+                if zlib.crc32(ids) != block["checksum"]:
                     raise ValueError(f"a block of documents {block['doc_ids'][:3]} is damaged")
                 ends = np.cumsum(block["lengths"])
                 starts = ends - block["lengths"]
                 yield pa.record_batch(
                     [block["doc_ids"], np.full(len(ends), block["part"], np.int32),
                      block["before"] + starts, ends - starts,
-                     [zlib.crc32(ids[a:b].astype("<u4").tobytes()) for a, b in zip(starts, ends)]],
+                     [zlib.crc32(ids[a:b]) for a, b in zip(starts, ends)]],
                     schema=pa.schema([("doc_id", pa.int64()), ("part", pa.int32()),
                                       ("before", pa.int64()), ("n_tokens", pa.int64()),
                                       ("ids_crc32", pa.int64())]))
