@@ -10,6 +10,7 @@ checkpoint from which decoding can start. The container is Parquet, a row per bl
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -30,6 +31,7 @@ BLOCK_IDS = 1 << 18
 LOWEST = np.uint64(1 << 31)  # a lane's state stays at or above this
 WORD = np.uint64(32)  # bits that a lane moves to or from the stream at once
 REMEMBERED_WORDS = 2_000_000
+WORDS_TOGETHER = 500
 ROWS_AT_ONCE = 4096
 SEPARATOR = "\x01"
 
@@ -57,6 +59,9 @@ class Tokenizer:
 
         self.model = Model.from_str(definition)
         self.between = self._ids([SEPARATOR])[0]
+        mark = json.loads(definition)["model"].get("end_of_word_suffix")
+        ends = {i for piece, i in self.model.get_vocab().items() if mark and piece.endswith(mark)}
+        self.closes = np.isin(np.arange(self.model.get_vocab_size()), list(ends))
         self.forget()
 
     def forget(self) -> None:
@@ -68,36 +73,58 @@ class Tokenizer:
         found = self.model.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(f.ids, dtype=np.int32) for f in found]
 
-    def _learn(self, words: pa.Array) -> None:
-        """Encode words many at a time, with a separator between them."""
-        apart = pc.match_substring(words, SEPARATOR)
-        plain, odd = words.filter(pc.invert(apart)), words.filter(apart)
-        texts = [f" {SEPARATOR} ".join(plain[i:i + 1000].to_pylist())
-                 for i in range(0, len(plain), 1000)]
-        lengths = []
-        for i, ids in enumerate(found := self._ids(texts)):
+    def _together(self, words: list[str], letters: bool) -> tuple[list, list]:
+        """Ids of many words from one text, and how many belong to each.
+
+        A word of letters ends with its first word-end mark, others need a separator. Some
+        words hold marks or separators of their own; they show in the count, and then each
+        word is encoded by itself.
+        """
+        ids, = self._ids([(" " if letters else f" {SEPARATOR} ").join(words)])
+        if letters:
+            lengths = np.diff(np.flatnonzero(self.closes[ids]), prepend=-1)
+        else:
             gaps = np.flatnonzero(ids == self.between)
-            lengths.append(np.diff(np.concatenate([[-1], gaps, [len(ids)]])) - 1)
-            found[i] = np.delete(ids, gaps)
-        single = self._ids(odd.to_pylist())
-        self.words = pa.concat_arrays([self.words, plain, odd])
-        self.ids = np.concatenate([self.ids, *found, *single])
-        self.lengths = np.concatenate([self.lengths, *lengths, [len(i) for i in single]]) \
-            .astype(np.int64)
+            lengths = np.diff(gaps, prepend=-1, append=len(ids)) - 1
+            ids = np.delete(ids, gaps)
+        if len(lengths) == len(words):
+            return [ids], [lengths]
+        single = self._ids(words)
+        return single, [[len(ids) for ids in single]]
+
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """Add words and return the order in which they were added."""
+        letters = pc.match_substring_regex(words, r"^\p{L}+$").to_numpy(zero_copy_only=False)
+        letters &= self.closes.any()
+        order, found, sizes = np.argsort(~letters, kind="stable"), [self.ids], [self.lengths]
+        words = words.take(pa.array(order))
+        for start, stop, kind in ((0, letters.sum(), True), (letters.sum(), len(words), False)):
+            for i in range(start, stop, WORDS_TOGETHER):
+                ids, lengths = self._together(
+                    words[i:min(stop, i + WORDS_TOGETHER)].to_pylist(), kind)
+                found += ids
+                sizes += lengths
+        self.words = pa.concat_arrays([self.words, words])
+        self.ids, self.lengths = np.concatenate(found), np.concatenate(sizes).astype(np.int64)
+        return order
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, each text closed by ``end_id``, and where each text ends."""
         if len(self.words) > REMEMBERED_WORDS:
             self.forget()
         # Punctuation that closes a word is a token apart in any case; so fewer words differ.
+        # The one letter whose lower case ends with a mark, which could join it, is left out.
         spaced = pc.replace_substring_regex(pc.fill_null(texts, ""),
-                                            r"(\p{L})([.,]+)([ \n]|$)", r"\1 \2\3")
+                                            r"([^\P{L}İ])([.,]+)([ \n]|$)", r"\1 \2\3")
         split = pc.ascii_split_whitespace(spaced)
         coded = split.flatten().dictionary_encode()
-        new = coded.dictionary.filter(pc.invert(pc.is_in(coded.dictionary, self.words)))
+        known = len(self.words)
+        place = pc.fill_null(pc.index_in(coded.dictionary, self.words), -1).to_numpy().copy()
+        new = np.flatnonzero(place < 0)
         if len(new):
-            self._learn(new)
-        place = pc.index_in(coded.dictionary, self.words).to_numpy()[coded.indices.to_numpy()]
+            order = self._learn(coded.dictionary.take(pa.array(new)))
+            place[new[order]] = known + np.arange(len(new))
+        place = place[coded.indices.to_numpy()]
         lengths = self.lengths[place]
         ends = np.concatenate([[0], np.cumsum(lengths)])
         starts = (np.cumsum(self.lengths) - self.lengths)[place]
@@ -194,8 +221,8 @@ def _counts(kind: str, size: int):
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, dtype=np.int64)
         for batch in batches:
-            for ids in batch.column("ids"):
-                total += np.bincount(np.frombuffer(ids.as_buffer(), kind), minlength=size)
+            ids = np.frombuffer(b"".join(batch.column("ids").to_pylist()), kind)
+            total += np.bincount(ids, minlength=size)
         seen = np.flatnonzero(total)
         yield pa.record_batch([seen, total[seen]], names=["id", "n"])
     return counts
