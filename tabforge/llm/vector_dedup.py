@@ -27,13 +27,13 @@ BITS_PER_TABLE = 8
 def learn_rotation(sample: np.ndarray, rounds: int = 50, seed: int = 7) -> np.ndarray:
     """Square rotation that brings the signs of the rows of ``sample`` closest to the rows."""
     size = sample.shape[1]
-    _, _, axes = np.linalg.svd(sample, full_matrices=True)
-    projected = sample @ axes.T
+    _, axes = np.linalg.eigh(sample.T @ sample)
+    projected = sample @ axes
     turn, _ = np.linalg.qr(np.random.default_rng(seed).normal(size=(size, size)))
     for _ in range(rounds):
         left, _, right = np.linalg.svd(np.where(projected @ turn >= 0, 1.0, -1.0).T @ projected)
         turn = (left @ right).T
-    return axes.T @ turn
+    return axes @ turn
 
 
 def _links(min_cosine: float):
