@@ -27,7 +27,9 @@ def _stored(df: DataFrame, kind: str) -> DataFrame:
 
 
 def _tokens_in(text: Column) -> Column:
-    return F.length(text) - F.length(F.translate(text, " \n", "")) + 1
+    """Spaces and line feeds part tokens, so a text has one token more than it has of them."""
+    rest = F.replace(F.replace(text, F.lit(" ")), F.lit("\n"))
+    return F.octet_length(text) - F.octet_length(rest) + 1
 
 
 def _lines(docs: DataFrame, min_tokens: int) -> DataFrame:
@@ -95,7 +97,7 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 3, min_tokens: int = 3
                                F.col("text_hash").alias("_text_hash"), "_gone", "_gone_tokens"),
                    "dropped-lines")
     keyed = docs.withColumns({"_doc_id": F.col("doc_id"), "_text_hash": F.xxhash64("text")})
-    joined = join_bounded(keyed, gone, ["_doc_id", "_text_hash"], how="left")
+    joined = keyed.join(gone, ["_doc_id", "_text_hash"], "left")
     kept = F.array_join(F.filter(F.split("text", "\n"),
                                  lambda line, i: ~F.array_contains("_gone", i)), "\n")
     text = F.when(F.col("_gone_tokens") <= copy_share * _tokens_in(F.col("text")), kept) \

@@ -74,9 +74,11 @@ def near_duplicate_vectors(table: DataFrame, min_cosine: float = 0.93,
     spark = table.sparkSession
     ship_package(spark)
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
-    labelled = (usable_vectors(table, "label").where("label is not null")
-                .withColumn("length", length).where("length > 0")
-                .withColumn("unit", F.transform("vector", lambda x: x / F.col("length"))))
+    labelled = cut_lineage(
+        usable_vectors(table, "label").where("label is not null")
+        .withColumn("length", length).where("length > 0")
+        .select("vec_id", "label",
+                F.transform("vector", lambda x: x / F.col("length")).alias("unit")))
     # Equal vectors are one node of the search, however many rows share them.
     nodes = cut_lineage(labelled.groupBy("label", "unit").agg(
         F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies")))
