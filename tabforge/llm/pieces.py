@@ -15,23 +15,29 @@ import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import sha256
 from itertools import chain
 
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tabforge.llm.word_ids import WordIds
+
 SPACE_SIGN = "▁"
 BYTE_PENALTY = 10.0  # below the worst piece, so bytes are used only where no piece fits
-REMEMBERED_WORDS = 500_000
+TEXTS_AT_ONCE = 2048
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """Pieces by text with (id, score), and the bytes that each id stands for."""
 
+    name: str
     pieces: dict[str, tuple[int, float]]
     byte_ids: list[int]
     texts: list[bytes]
@@ -59,14 +65,14 @@ def read_vocabulary(path: str) -> Vocabulary:
     byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
     for b, i in enumerate(byte_ids):
         texts[i] = bytes([b])
-    return Vocabulary({texts[i].decode(): (i, s) for i, s in scores.items()}, byte_ids, texts)
+    return Vocabulary(sha256(model.serialized_model_proto()).hexdigest(),
+                      {texts[i].decode(): (i, s) for i, s in scores.items()}, byte_ids, texts)
 
 
-class Segmenter(dict):
-    """Maps a stretch of text to its piece ids and remembers stretches it has seen."""
+class Segmenter:
+    """Finds the best segmentation of texts into the pieces of a vocabulary."""
 
     def __init__(self, vocabulary: Vocabulary):
-        super().__init__()
         self.byte_ids = vocabulary.byte_ids
         self.worst = min(s for _, s in vocabulary.pieces.values()) - BYTE_PENALTY
         self.automaton = ahocorasick.Automaton()
@@ -74,14 +80,13 @@ class Segmenter(dict):
             self.automaton.add_word(text, (len(text), piece, score))
         self.automaton.make_automaton()
         # If no piece goes on past a word's end, words can be segmented one by one.
-        joined = any(re.search("[^ ] ", text) for text in vocabulary.pieces)
-        self.stretches = re.compile("(?s).+" if joined else " *[^ ]+| +").findall
+        self.by_word = not any(re.search("[^ ] ", text) for text in vocabulary.pieces)
+        self.known = WordIds(self._learn)
 
-    def __missing__(self, stretch: str) -> list[int]:
-        ids = self.segment(stretch)
-        if len(stretch) <= 64:
-            self[stretch] = ids
-        return ids
+    def _learn(self, words: pa.Array) -> tuple[np.ndarray, list, list]:
+        found = [self.segment(" " + word) for word in words.to_pylist()]
+        ids = np.fromiter(chain.from_iterable(found), dtype=np.int32)
+        return np.arange(len(words)), [ids], [list(map(len, found))]
 
     def segment(self, text: str) -> list[int]:
         """Ids of the segmentation with the highest sum of scores."""
@@ -107,20 +112,42 @@ class Segmenter(dict):
             reached = start
         return ids[::-1]
 
-    def encode(self, text: str) -> np.ndarray:
-        words = self.stretches(" " + text) if text else []
-        return np.fromiter(chain.from_iterable(map(self.__getitem__, words)), dtype=np.int32)
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """Ids of each text, with one space before it, as the model expects; none for ''."""
+        # Pieces may hold several spaces, so only single spaces part words for certain.
+        whole = pc.match_substring(texts, "  ") if self.by_word else pa.array([True] * len(texts))
+        whole = pc.or_(pc.or_(whole, pc.starts_with(texts, " ")), pc.equal(texts, ""))
+        simple = pc.if_else(whole, "", texts)
+        ids, ends = self.known.encode(pc.split_pattern(simple, " "))
+        parts = np.split(ids, ends[:-1])
+        for i in np.flatnonzero(whole.to_numpy(zero_copy_only=False)):
+            text = texts[i].as_py()
+            parts[i] = np.array(self.segment(" " + text) if text else [], dtype=np.int32)
+        cuts = np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(np.int32)
+        return pa.ListArray.from_arrays(cuts, np.concatenate(parts).astype(np.int32))
+
+
+_SEGMENTERS: dict[str, Segmenter] = {}
+
+
+def segmenter(vocabulary: Vocabulary) -> Segmenter:
+    """The worker's own segmenter, which later tasks find with the words it has seen."""
+    if vocabulary.name not in _SEGMENTERS:
+        _SEGMENTERS.clear()
+        _SEGMENTERS[vocabulary.name] = Segmenter(vocabulary)
+    return _SEGMENTERS[vocabulary.name]
 
 
 def encode(text: Column, vocabulary: Vocabulary) -> Column:
     """Piece ids of the whole text (array<int>): null for null, empty for an empty text."""
-    @F.pandas_udf("array<int>")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        segmenter = Segmenter(vocabulary)
-        for texts in batches:
-            if len(segmenter) > REMEMBERED_WORDS:
-                segmenter.clear()
-            yield texts.map(segmenter.encode, na_action="ignore")
+    @F.arrow_udf("array<int>")
+    def ids(texts: pa.Array) -> pa.Array:
+        found = []
+        for start in range(0, len(texts), TEXTS_AT_ONCE):
+            part = texts.slice(start, TEXTS_AT_ONCE)
+            coded = segmenter(vocabulary).encode(pc.fill_null(part, ""))
+            found.append(pc.if_else(part.is_valid(), coded, pa.scalar(None, coded.type)))
+        return pa.concat_arrays(found) if found else pa.array([], pa.list_(pa.int32()))
 
     return ids(text)
 

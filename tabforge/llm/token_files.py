@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabforge.llm.word_ids import WordIds
 from tabforge.operators.joins import bounded_broadcast
 from tabforge.session import fresh_folder, ship_package
 
@@ -30,7 +31,6 @@ CHECKPOINT_STEPS = 128
 BLOCK_IDS = 1 << 18
 LOWEST = np.uint64(1 << 31)  # a lane's state stays at or above this
 WORD = np.uint64(32)  # bits that a lane moves to or from the stream at once
-REMEMBERED_WORDS = 2_000_000
 WORDS_TOGETHER = 500
 ROWS_AT_ONCE = 4096
 SEPARATOR = "\x01"
@@ -62,12 +62,7 @@ class Tokenizer:
         mark = json.loads(definition)["model"].get("end_of_word_suffix")
         ends = {i for piece, i in self.model.get_vocab().items() if mark and piece.endswith(mark)}
         self.closes = np.isin(np.arange(self.model.get_vocab_size()), list(ends))
-        self.forget()
-
-    def forget(self) -> None:
-        self.words = pa.array([], pa.string())
-        self.ids = np.empty(0, dtype=np.int32)
-        self.lengths = np.empty(0, dtype=np.int64)
+        self.known = WordIds(self._learn)
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         found = self.model.encode_batch_fast(texts, add_special_tokens=False)
@@ -92,11 +87,10 @@ class Tokenizer:
         single = self._ids(words)
         return single, [[len(ids) for ids in single]]
 
-    def _learn(self, words: pa.Array) -> np.ndarray:
-        """Add words and return the order in which they were added."""
+    def _learn(self, words: pa.Array) -> tuple[np.ndarray, list, list]:
         letters = pc.match_substring_regex(words, r"^\p{L}+$").to_numpy(zero_copy_only=False)
         letters &= self.closes.any()
-        order, found, sizes = np.argsort(~letters, kind="stable"), [self.ids], [self.lengths]
+        order, found, sizes = np.argsort(~letters, kind="stable"), [], []
         words = words.take(pa.array(order))
         for start, stop, kind in ((0, letters.sum(), True), (letters.sum(), len(words), False)):
             for i in range(start, stop, WORDS_TOGETHER):
@@ -104,33 +98,16 @@ class Tokenizer:
                     words[i:min(stop, i + WORDS_TOGETHER)].to_pylist(), kind)
                 found += ids
                 sizes += lengths
-        self.words = pa.concat_arrays([self.words, words])
-        self.ids, self.lengths = np.concatenate(found), np.concatenate(sizes).astype(np.int64)
-        return order
+        return order, found, sizes
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, each text closed by ``end_id``, and where each text ends."""
-        if len(self.words) > REMEMBERED_WORDS:
-            self.forget()
         # Punctuation that closes a word is a token apart in any case; so fewer words differ.
         # The one letter whose lower case ends with a mark, which could join it, is left out.
         spaced = pc.replace_substring_regex(pc.fill_null(texts, ""),
                                             r"([^\P{L}İ])([.,]+)([ \n]|$)", r"\1 \2\3")
-        split = pc.ascii_split_whitespace(spaced)
-        coded = split.flatten().dictionary_encode()
-        known = len(self.words)
-        place = pc.fill_null(pc.index_in(coded.dictionary, self.words), -1).to_numpy().copy()
-        new = np.flatnonzero(place < 0)
-        if len(new):
-            order = self._learn(coded.dictionary.take(pa.array(new)))
-            place[new[order]] = known + np.arange(len(new))
-        place = place[coded.indices.to_numpy()]
-        lengths = self.lengths[place]
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        starts = (np.cumsum(self.lengths) - self.lengths)[place]
-        ids = self.ids[np.repeat(starts - ends[:-1], lengths) + np.arange(ends[-1])]
-        text_ends = ends[np.cumsum(pc.list_value_length(split).to_numpy())]
-        return np.insert(ids, text_ends, end_id), text_ends + np.arange(1, len(texts) + 1)
+        ids, ends = self.known.encode(pc.ascii_split_whitespace(spaced))
+        return np.insert(ids, ends, end_id), ends + np.arange(1, len(texts) + 1)
 
 
 @lru_cache(maxsize=1)
