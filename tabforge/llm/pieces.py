@@ -23,14 +23,15 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabforge.llm.word_ids import WordIds
+from tabforge.session import ship_package
 
 SPACE_SIGN = "▁"
 BYTE_PENALTY = 10.0  # below the worst piece, so bytes are used only where no piece fits
-TEXTS_AT_ONCE = 2048
+TEXTS_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -138,27 +139,44 @@ def segmenter(vocabulary: Vocabulary) -> Segmenter:
     return _SEGMENTERS[vocabulary.name]
 
 
-def encode(text: Column, vocabulary: Vocabulary) -> Column:
-    """Piece ids of the whole text (array<int>): null for null, empty for an empty text."""
-    @F.arrow_udf("array<int>")
-    def ids(texts: pa.Array) -> pa.Array:
-        found = []
-        for start in range(0, len(texts), TEXTS_AT_ONCE):
-            part = texts.slice(start, TEXTS_AT_ONCE)
-            coded = segmenter(vocabulary).encode(pc.fill_null(part, ""))
-            found.append(pc.if_else(part.is_valid(), coded, pa.scalar(None, coded.type)))
-        return pa.concat_arrays(found) if found else pa.array([], pa.list_(pa.int32()))
+def restore(ids: list[int], vocabulary: Vocabulary) -> str:
+    """The text that these ids were made from."""
+    return b"".join(map(vocabulary.texts.__getitem__, ids))[1:].decode()
 
-    return ids(text)
+
+def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
+    """Piece ids of every whole text: doc_id, n_pieces, piece_ids and ``restored``, whether
+    decoding the ids gives the text back.
+
+    An empty text has no pieces; a null text has null for all three. Repeated rows give
+    repeated rows, and other columns are ignored.
+    """
+    ship_package(docs.sparkSession)
+    vocabulary = docs.sparkSession.sparkContext.broadcast(read_vocabulary(model_file))
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                rows = batch.slice(start, TEXTS_AT_ONCE)
+                texts = rows.column("text")
+                ids = segmenter(vocabulary.value).encode(pc.fill_null(texts, ""))
+                same = [restore(row.values.to_numpy().tolist(), vocabulary.value) == text.as_py()
+                        if text.is_valid else None for text, row in zip(texts, ids)]
+                none = pa.scalar(None, ids.type)
+                yield pa.record_batch([rows.column("doc_id"),
+                                       pc.if_else(texts.is_valid(), ids, none), pa.array(same, pa.bool_())],
+                                      names=["doc_id", "piece_ids", "restored"])
+
+    return (docs.select("doc_id", "text")
+            .mapInArrow(encoded, "doc_id long, piece_ids array<int>, restored boolean")
+            .select("doc_id", F.when(F.col("piece_ids").isNotNull(), F.size("piece_ids"))
+                    .alias("n_pieces"), "piece_ids", "restored"))
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
-    """The text that ``encode`` made the ids from."""
+    """The texts that ``encode_documents`` made the ids from, null for null."""
     @F.pandas_udf("string")
-    def texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        piece = vocabulary.texts.__getitem__
-        for rows in batches:
-            yield rows.map(lambda row: b"".join(map(piece, row.tolist()))[1:].decode(),
-                           na_action="ignore")
+    def texts(rows: pd.Series) -> pd.Series:
+        return rows.map(lambda row: restore(row.tolist(), vocabulary), na_action="ignore")
 
     return texts(ids)

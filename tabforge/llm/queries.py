@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from tabforge.llm.line_templates import drop_recurring_lines
 from tabforge.llm.mixing import mixed_sizes
-from tabforge.llm.pieces import decode, encode, read_vocabulary
+from tabforge.llm.pieces import encode_documents
 from tabforge.llm.quality import quality_decisions
 from tabforge.llm.simhash import near_duplicate_groups
 from tabforge.llm.token_files import read_token_files, write_token_files
 from tabforge.llm.top_k import top_matches
 from tabforge.llm.vector_dedup import near_duplicate_vectors
 from tabforge.llm.warc import read_index, write_archives
-from tabforge.session import fresh_folder, read_table, ship_package
+from tabforge.session import fresh_folder, read_table
 
 
 def tokenizer_path(name: str) -> str:
@@ -30,21 +30,10 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
                              read_table(spark, folder, "labels"))
 
 
-def piece_encoded(docs: DataFrame, model_file: str) -> DataFrame:
-    """Piece ids of every text: doc_id, n_pieces, piece_ids, and ``restored``, whether
-    decoding them gives the text back. A null text has null for all three."""
-    ship_package(docs.sparkSession)
-    vocabulary = read_vocabulary(model_file)
-    return (docs.select("doc_id", "text", encode(F.col("text"), vocabulary).alias("piece_ids"))
-            .withColumn("restored", decode(F.col("piece_ids"), vocabulary) == F.col("text"))
-            .select("doc_id", F.when(F.col("text").isNotNull(), F.size("piece_ids"))
-                    .alias("n_pieces"), "piece_ids", "restored"))
-
-
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of every document."""
-    return piece_encoded(read_table(spark, folder, "documents"),
-                         tokenizer_path("piece_bpe_32k.model"))
+    return encode_documents(read_table(spark, folder, "documents"),
+                            tokenizer_path("piece_bpe_32k.model"))
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-REMEMBERED_WORDS = 2_000_000
+REMEMBERED_WORDS = 1_000_000
 
 
 class WordIds:
