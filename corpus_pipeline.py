@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabforge.llm.line_templates import drop_recurring_lines
 from tabforge.llm.mixing import mix_documents
+from tabforge.llm.pieces import encode_documents
 from tabforge.llm.quality import drop_low_quality
-from tabforge.llm.queries import piece_encoded, tokenizer_path
+from tabforge.llm.queries import tokenizer_path
 from tabforge.llm.simhash import drop_near_duplicates
 from tabforge.session import fresh_folder, read_table
 
@@ -39,7 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Turn every text into SentencePiece ids."""
-    return piece_encoded(docs, tokenizer_path("piece_bpe_32k.model"))
+    return encode_documents(docs, tokenizer_path("piece_bpe_32k.model"))
 
 
 STAGES = [
