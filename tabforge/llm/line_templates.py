@@ -92,19 +92,15 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 3, min_tokens: int = 3
     """
     gone = (recurring_lines(docs, min_docs, min_tokens, similarity)
             .groupBy("doc_id", "text_hash")
-            .agg(F.collect_set("position").alias("_gone"), F.sum("n").alias("_gone_tokens")))
-    gone = _stored(gone.select(F.col("doc_id").alias("_doc_id"),
-                               F.col("text_hash").alias("_text_hash"), "_gone", "_gone_tokens"),
-                   "dropped-lines")
-    keyed = docs.withColumns({"_doc_id": F.col("doc_id"), "_text_hash": F.xxhash64("text")})
-    joined = keyed.join(gone, ["_doc_id", "_text_hash"], "left")
-    kept = F.array_join(F.filter(F.split("text", "\n"),
-                                 lambda line, i: ~F.array_contains("_gone", i)), "\n")
-    text = F.when(F.col("_gone_tokens") <= copy_share * _tokens_in(F.col("text")), kept) \
-        .otherwise(F.col("text"))
-    out = joined.withColumn("text", text)
-    if "n_chars" in docs.columns:
-        changed = F.col("_gone").isNotNull()
-        out = out.withColumn("n_chars", F.when(changed, F.length("text").cast("long"))
-                             .otherwise(F.col("n_chars")))
-    return out.select(docs.columns)
+            .agg(F.collect_set("position").alias("gone"), F.sum("n").alias("gone_tokens")))
+    whole = docs.select(F.struct("*").alias("row"), "doc_id",
+                        F.xxhash64("text").alias("text_hash"))
+    joined = whole.join(gone, ["doc_id", "text_hash"], "left")
+    old = F.col("row.text")
+    kept = F.array_join(F.filter(F.split(old, "\n"),
+                                 lambda line, i: ~F.array_contains("gone", i)), "\n")
+    changed = F.coalesce(F.col("gone_tokens") <= copy_share * _tokens_in(old), F.lit(False))
+    new = {"text": kept, "n_chars": F.length(kept).cast("long")}
+    return joined.select(*[
+        F.when(changed, new[c]).otherwise(F.col("row")[c]).alias(c) if c in new
+        else F.col("row")[c].alias(c) for c in docs.columns])

@@ -108,8 +108,7 @@ def mix_documents(docs: DataFrame, weights: DataFrame | None = None,
                   most_repeats: int = 3) -> DataFrame:
     """The mix itself: each row of ``docs`` as often as it is taken, columns unchanged."""
     _, plan = mixing_plan(docs, weights, most_repeats)
-    plan = plan.select("source", F.col("rate").alias("_rate"), F.col("seed").alias("_seed"))
-    copies = _copies(F.col("_rate"), F.col("_seed"))
-    return (with_plan(docs, plan)
-            .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies)))
-            .select(docs.columns))
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "source")
+    copies = F.array_repeat(F.lit(0), _copies(F.col("rate"), F.col("seed")))
+    return (with_plan(rows, plan).select("row", F.explode(copies))
+            .select([F.col("row")[c].alias(c) for c in docs.columns]))

@@ -77,7 +77,8 @@ def prior_strength(groups: DataFrame) -> float:
 
 def score_quality(docs: DataFrame, labels: DataFrame, site: str = "source",
                   section: str = "lang", sample_rows: int = 20_000) -> DataFrame:
-    """``docs`` with ``_evidence``, ``_prior`` and ``_quality``, three probabilities.
+    """Every row of ``docs`` (as the struct ``row``) with its doc_id and three probabilities:
+    ``evidence``, ``prior`` and ``quality``.
 
     ``site`` and ``section`` name the columns with a document's host and the path below it;
     null counts as an empty name. A document's prior leaves the document itself out. A null
@@ -85,49 +86,46 @@ def score_quality(docs: DataFrame, labels: DataFrame, site: str = "source",
     are null.
     """
     evidence = fit_evidence(docs, labels, sample_rows)
-    keys = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(k)
-            for c, k in ((site, "_site"), (section, "_section"))]
-    sections = cut_lineage(docs.select(*keys, evidence.alias("p")).groupBy("_site", "_section")
-                           .agg(F.count(F.lit(1)).alias("n"), F.sum("p").alias("good")))
-    sites = sections.groupBy("_site").agg(F.sum("n").alias("site_n"),
-                                          F.sum("good").alias("site_good"))
+    scored = docs.select(F.struct("*").alias("row"), "doc_id", evidence.alias("evidence"),
+                         *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(k)
+                           for c, k in ((site, "site"), (section, "section"))])
+    sections = cut_lineage(scored.groupBy("site", "section")
+                           .agg(F.count(F.lit(1)).alias("n"), F.sum("evidence").alias("good")))
+    sites = sections.groupBy("site").agg(F.sum("n").alias("site_n"),
+                                         F.sum("good").alias("site_good"))
     total = sections.agg(F.sum("good") / F.sum("n")).first()[0]
     if total is None:
-        empty = F.lit(None).cast("double")
-        return docs.withColumns({"_evidence": empty, "_prior": empty, "_quality": empty})
+        return scored.select("row", "doc_id", *[F.lit(None).cast("double").alias(c)
+                                                for c in ("evidence", "prior", "quality")])
     site_strength = prior_strength(sites.select(
         F.col("site_n").alias("n"), F.col("site_good").alias("good"), F.lit(total).alias("prior")))
-    groups = sections.join(sites, "_site")
+    groups = sections.join(sites, "site")
     site_mean = ((F.col("site_good") + site_strength * total)
                  / (F.col("site_n") + site_strength))
     section_strength = prior_strength(groups.withColumn("prior", site_mean))
 
     def shrunk(good: str, n: str, strength: float, above: Column) -> Column:
-        return ((F.col(good) - F.col("_evidence") + strength * above)
-                / (F.col(n) - 1 + strength))
+        return (F.col(good) - F.col("evidence") + strength * above) / (F.col(n) - 1 + strength)
 
-    known = join_bounded(docs.select("*", *keys).withColumn("_evidence", evidence), groups.select(
-        "_site", "_section", *[F.col(c).alias(f"_{c}") for c in ("n", "good", "site_n", "site_good")]),
-        ["_site", "_section"])
-    prior = shrunk("_good", "_n", section_strength,
-                   shrunk("_site_good", "_site_n", site_strength, F.lit(total)))
-    odds = _logit(F.col("_evidence")) + _logit(F.col("_prior")) - _logit(F.lit(total))
-    return (known.withColumn("_prior", prior).withColumn("_quality", 1 / (1 + F.exp(-odds)))
-            .select(*docs.columns, "_evidence", "_prior", "_quality"))
+    prior = shrunk("good", "n", section_strength,
+                   shrunk("site_good", "site_n", site_strength, F.lit(total)))
+    odds = _logit(F.col("evidence")) + _logit(F.col("prior")) - _logit(F.lit(total))
+    return (join_bounded(scored, groups, ["site", "section"]).withColumn("prior", prior)
+            .select("row", "doc_id", "evidence", "prior", (1 / (1 + F.exp(-odds))).alias("quality")))
 
 
 def is_kept(min_quality: float = 0.5) -> Column:
     """A scored document stays unless its quality is known to be lower."""
-    return F.coalesce(F.col("_quality") >= min_quality, F.lit(True))
+    return F.coalesce(F.col("quality") >= min_quality, F.lit(True))
 
 
 def quality_decisions(docs: DataFrame, labels: DataFrame, min_quality: float = 0.5) -> DataFrame:
     """Per document its doc_id, evidence, prior, quality and whether it is kept."""
     return score_quality(docs, labels).select(
-        "doc_id", *[F.col(f"_{c}").alias(c) for c in ("evidence", "prior", "quality")],
-        is_kept(min_quality).alias("kept"))
+        "doc_id", "evidence", "prior", "quality", is_kept(min_quality).alias("kept"))
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, min_quality: float = 0.5) -> DataFrame:
     """The rows of ``docs`` that are kept, columns unchanged."""
-    return score_quality(docs, labels).where(is_kept(min_quality)).select(docs.columns)
+    return score_quality(docs, labels).where(is_kept(min_quality)).select(
+        [F.col("row")[c].alias(c) for c in docs.columns])

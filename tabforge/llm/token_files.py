@@ -207,6 +207,8 @@ def _counts(kind: str, size: int):
 
 def _blocks(kind: str, counts):
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not len(counts.value):
+            return  # an empty corpus
         table = FrequencyTable(counts.value)
         part, first, doc_ids, texts, size = 0, 0, [], [], 0
 
@@ -268,6 +270,8 @@ def _read_counts(spark: SparkSession, folder: str) -> np.ndarray:
 
 def _documents(counts):
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not len(counts.value):
+            return  # an empty corpus
         table = FrequencyTable(counts.value)
         for batch in batches:
             for block in batch.to_pylist():
