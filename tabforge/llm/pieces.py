@@ -31,7 +31,8 @@ from tabforge.session import ship_package
 
 SPACE_SIGN = "▁"
 BYTE_PENALTY = 10.0  # below the worst piece, so bytes are used only where no piece fits
-TEXTS_AT_ONCE = 1024
+TEXTS_AT_ONCE = 256
+REMEMBERED_WORDS = 150_000
 
 
 @dataclass(frozen=True)
@@ -82,7 +83,7 @@ class Segmenter:
         self.automaton.make_automaton()
         # If no piece goes on past a word's end, words can be segmented one by one.
         self.by_word = not any(re.search("[^ ] ", text) for text in vocabulary.pieces)
-        self.known = WordIds(self._learn)
+        self.known = WordIds(self._learn, REMEMBERED_WORDS)
 
     def _learn(self, words: pa.Array) -> tuple[np.ndarray, list, list]:
         found = [self.segment(" " + word) for word in words.to_pylist()]

@@ -8,18 +8,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-REMEMBERED_WORDS = 1_000_000
-
 
 class WordIds:
     """Remembers words and their ids in flat arrays, for all batches of a Python worker.
 
     ``learn`` codes an array of new words. It returns the order in which it took them, and
     in that order arrays that hold all their ids, and arrays that hold each word's count.
+    Beyond ``most_words`` words it starts afresh, which costs time but changes no ids.
     """
 
-    def __init__(self, learn: Callable[[pa.Array], tuple[np.ndarray, list, list]]):
-        self.learn = learn
+    def __init__(self, learn: Callable[[pa.Array], tuple[np.ndarray, list, list]],
+                 most_words: int = 1_000_000):
+        self.learn, self.most_words = learn, most_words
         self.forget()
 
     def forget(self) -> None:
@@ -29,7 +29,7 @@ class WordIds:
 
     def encode(self, split: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, given as lists of words, and where each text ends."""
-        if len(self.words) > REMEMBERED_WORDS:
+        if len(self.words) > self.most_words:
             self.forget()
         coded = split.flatten().dictionary_encode()
         known = len(self.words)
