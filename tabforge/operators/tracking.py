@@ -17,7 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabforge.session import workspace
+from tabforge.session import path_exists, workspace
 
 RUNS_SCHEMA = ("run_id string, experiment string, data_source string, trial int, "
                "params string, model_path string, input_example string, created_at double")
@@ -31,10 +31,9 @@ def _folder(spark: SparkSession, table: str) -> str:
 
 def _read(spark: SparkSession, table: str, schema: str) -> DataFrame:
     path = _folder(spark, table)
-    try:
+    if path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    return spark.createDataFrame([], schema)
 
 
 def new_run_id() -> str:

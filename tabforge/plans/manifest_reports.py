@@ -173,7 +173,7 @@ def survival_by_voyage(spark: SparkSession, folder: str) -> DataFrame:
                                                           "departed_at", "capacity")
     out = per.join(voyages, "voyage_id", "left")
     return out.select("voyage_id", "ship_name", "departed_at", "capacity", "n_records",
-                      "survival_rate", (F.col("n_records") / F.col("capacity")).alias("load"))
+                      "survival_rate", F.try_divide("n_records", "capacity").alias("load"))
 
 
 def survival_by_embarkation_port(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ from tabforge.plans import passengers as P
 from tabforge.plans.features import (DATABASE, SCORE_FEATURES, qualified,
                                      store_feature_tables)
 from tabforge.plans.survival_model import stored_model
-from tabforge.session import fresh_folder, read_table, workspace
+from tabforge.session import fresh_folder, path_exists, read_table, workspace
 from tabforge.sources.tables import database_setup, publish_view, table_scan, write_partitions
 
 PREDICTIONS_VIEW = "survival_predictions"
@@ -30,9 +30,13 @@ def score_features(pipeline, inputs: list[str], features: DataFrame,
     return MD.score(pipeline, rows, inputs)
 
 
-def score_manifest_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """Predict every scoring feature row (repeats kept) and publish the session view."""
-    pipeline, inputs, _ = stored_model(spark, folder)
+def score_manifest_batch(spark: SparkSession, folder: str,
+                         stage: str | None = None) -> DataFrame:
+    """Predict every scoring feature row (repeats kept) and publish the session view.
+
+    Uses the model that training stored, or the registered model with the given ``stage``.
+    """
+    pipeline, inputs, _ = stored_model(spark, folder, stage)
     train = read_table(spark, folder, "manifest_train")
     score = read_table(spark, folder, "manifest_score")
     _, score_table = store_feature_tables(train, score)
@@ -123,10 +127,7 @@ def merge_batch(spark: SparkSession, table_folder: str, batch: DataFrame, key: s
     incoming = incoming.join(newest, key).where(F.col(order_col) == F.col("__newest")).drop(
         "__newest").dropDuplicates([key])
     columns = batch.columns
-    try:
-        stored = spark.read.parquet(table_folder)
-    except Exception:
-        stored = None
+    stored = spark.read.parquet(table_folder) if path_exists(spark, table_folder) else None
     if stored is None:
         merged = incoming
     else:

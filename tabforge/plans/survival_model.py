@@ -27,6 +27,7 @@ from tabforge.session import cut_lineage, read_table
 
 EXPERIMENT = "survival"
 MODEL_NAME = "survival"
+CANDIDATES_NAME = "survival-candidates"  # followed by the folder of the training data
 SPLITS = ["train", "validation", "test"]
 SPLIT_PREFIX = {"train": "training_", "validation": "val_", "test": "test_"}
 METRIC_NAMES = ["accuracy", "precision", "recall", "f1", "roc_auc", "log_loss"]
@@ -205,7 +206,17 @@ def evaluate_splits(model: MD.FittedModel, split_rows: DataFrame) -> DataFrame:
 def run_trials(spark: SparkSession, folder: str, candidates: list[tuple[float, float]],
                log: bool = True) -> list[Trial]:
     """Trials on the distinct labelled records of ``folder``'s training manifest."""
-    return run_trials_on(spark, labelled_features(spark, folder), folder, candidates, log)
+    return run_trials_on(spark, labelled_features(spark, folder), data_version(spark, folder),
+                         candidates, log)
+
+
+def data_version(spark: SparkSession, folder: str) -> str:
+    """Names the training manifest as it is now: changed files are another data source."""
+    files = read_table(spark, folder, "manifest_train").select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("size"),
+        F.col("_metadata.file_modification_time").alias("changed")).distinct()
+    digest = files.agg(F.sum(F.xxhash64("path", "size", "changed").cast("decimal(38,0)")))
+    return f"{folder}#{digest.first()[0]}"
 
 
 def run_trials_on(spark: SparkSession, labelled: DataFrame, source: str,
@@ -263,9 +274,8 @@ def best_trial(trials: list[Trial]) -> Trial:
     return max(trials, key=lambda t: (t.metric("validation", "f1"), -t.trial))
 
 
-def train_and_register(spark: SparkSession, folder: str,
-                       candidates: list[tuple[float, float]] | None = None) -> list[Trial]:
-    trials = run_trials(spark, folder, candidates or DEFAULT_CANDIDATES)
+def train_and_register(spark: SparkSession, folder: str) -> list[Trial]:
+    trials = run_trials(spark, folder, DEFAULT_CANDIDATES)
     best = best_trial(trials)
     tracking.register(spark, MODEL_NAME, best.run_id, best.metric("validation", "f1"))
     return trials
@@ -287,23 +297,34 @@ def train_survival_model(spark: SparkSession, folder: str) -> DataFrame:
     return _split_metrics_frame(spark, best_trial(trials))
 
 
-def stored_model(spark: SparkSession, folder: str):
-    """(pipeline, inputs, run_id) of the production survival model for ``folder``'s data,
-    training and registering one first when none exists yet."""
-    run_id = production_run_for(spark, folder)
-    if run_id is None:
-        train_and_register(spark, folder)
-        run_id = production_run_for(spark, folder)
+def stored_model(spark: SparkSession, folder: str, stage: str | None = None):
+    """(pipeline, inputs, run_id) of the model that scoring uses for ``folder``'s data.
+
+    By default that is the last one ``train_survival_model`` stored for the data as it is
+    now, trained first when there is none. With a ``stage``, such as ``production``, it is
+    the registered candidate that holds that stage.
+    """
+    if stage is None:
+        run_id = last_trained_run(spark, folder)
+        if run_id is None:
+            train_and_register(spark, folder)
+            run_id = last_trained_run(spark, folder)
+    else:
+        row = (tracking.registry(spark, f"{CANDIDATES_NAME}:{folder}")
+               .where(F.col("stage") == stage).first())
+        if row is None:
+            raise ValueError(f"no registered model has the stage {stage!r}")
+        run_id = row["run_id"]
     pipeline, inputs = MD.load_model(spark, tracking.model_path(spark, run_id))
     return pipeline, inputs, run_id
 
 
-def production_run_for(spark: SparkSession, folder: str) -> str | None:
-    """The production run among the registered runs trained on ``folder``."""
-    ours = tracking.runs(spark).where(F.col("data_source") == folder).select("run_id")
-    reg = tracking.registry(spark, MODEL_NAME).join(ours, "run_id")
-    best = reg.orderBy(F.col("validation_f1").desc(), F.col("version").asc()).first()
-    return best["run_id"] if best else None
+def last_trained_run(spark: SparkSession, folder: str) -> str | None:
+    """The newest run that training, not tuning, registered for the data as it is now."""
+    ours = tracking.runs(spark).where(F.col("data_source") == data_version(spark, folder))
+    last = (tracking.registry(spark, MODEL_NAME).join(ours.select("run_id"), "run_id")
+            .orderBy(F.desc("version")).first())
+    return last["run_id"] if last else None
 
 
 def fit_full_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -314,7 +335,7 @@ def fit_full_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tune_logistic_regression(spark: SparkSession, folder: str) -> DataFrame:
-    trials = train_and_register(spark, folder, TUNING_CANDIDATES)
+    trials = run_trials(spark, folder, TUNING_CANDIDATES)
     best = best_trial(trials)
     rows = [(t.trial, t.reg_c, t.l1_ratio, float(t.metric("validation", "f1")),
              float(t.metric("test", "f1")), t is best) for t in trials]
@@ -324,17 +345,19 @@ def tune_logistic_regression(spark: SparkSession, folder: str) -> DataFrame:
 
 def log_trial_runs(spark: SparkSession, folder: str) -> DataFrame:
     """The tuning trials as recorded in the run tables, one row per trial and metric."""
-    trials = train_and_register(spark, folder, TUNING_CANDIDATES)
+    trials = run_trials(spark, folder, TUNING_CANDIDATES)
     ids = spark.createDataFrame([(t.run_id,) for t in trials], "run_id string")
     return (tracking.run_metrics(spark).join(F.broadcast(ids), "run_id")
             .select("run_id", "trial", "metric", "value"))
 
 
 def register_and_promote_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Register every tuning trial as a version; the best validation F1 is production."""
-    name = f"{MODEL_NAME}-{tracking.new_run_id()[:8]}"
-    trials = run_trials(spark, folder, TUNING_CANDIDATES)
-    for t in trials:
+    """Register every tuning trial as a version; the best validation F1 is production.
+
+    Versions persist, so a later call competes with the models of earlier ones.
+    """
+    name = f"{CANDIDATES_NAME}:{folder}"
+    for t in run_trials(spark, folder, TUNING_CANDIDATES):
         tracking.register(spark, name, t.run_id, t.metric("validation", "f1"))
     return tracking.registry(spark, name).select("version", "run_id", "validation_f1", "stage")
 

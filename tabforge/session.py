@@ -16,25 +16,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_LOCAL_ROOTS: dict[int, str] = {}
-
 
 def workspace(spark: SparkSession) -> str:
-    """Return the shared root folder for stored tables, models and stream state."""
-    root = spark.conf.get(CHECKPOINT_SETTING, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """Return the shared root folder for stored tables, models and stream state.
+
+    A cluster's executors don't share a local folder, so there the setting is required.
+    """
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
-        key = id(spark.sparkContext)
-        root = _LOCAL_ROOTS.get(key)
-        if root is None:
-            root = tempfile.mkdtemp(prefix="tabforge-")
-            _LOCAL_ROOTS[key] = root
-        spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set(CHECKPOINT_SETTING, root)
+        if not context.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="tabforge-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there; a store that can't be reached is an error."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def fresh_folder(spark: SparkSession, kind: str) -> str:
     """A new, never used folder below the workspace, for one run of one job."""
     return f"{workspace(spark)}/{kind}/{uuid.uuid4().hex}"

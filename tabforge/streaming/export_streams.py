@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tabforge.plans import passengers as P
 from tabforge.plans.exports import typed_columns
 from tabforge.streaming.manifest_streams import run_batches
+from tabforge.session import path_exists
 
 MALFORMED = "_malformed"
 KINDS = {"train": P.TRAIN_HEADER, "score": P.SCORE_HEADER}
@@ -90,7 +91,4 @@ def ingest_export_files(spark: SparkSession, landing: str, base: str,
 def prepared_table(spark: SparkSession, base: str, kind: str) -> DataFrame | None:
     """The stored prepared rows of one kind (without the batch folder column)."""
     path = f"{base}/prepared_{kind}"
-    try:
-        return spark.read.parquet(path).drop("batch_id")
-    except Exception:
-        return None
+    return spark.read.parquet(path).drop("batch_id") if path_exists(spark, path) else None
