@@ -1,23 +1,25 @@
 """Penalised logistic regression as one fitted pipeline; saving, loading and scoring.
 
 The objective is ``C * sum(log loss) + (1 - r)/2 * |w|^2 + r * |w|_1`` with an
-unpenalised intercept. MLlib minimises ``mean(log loss) + lambda * (alpha*|w|_1 +
-(1 - alpha)/2 * |w|^2)``; dividing by ``C * n`` shows the two agree for
-``lambda = 1 / (C * n)``, ``alpha = r`` and no internal standardisation.
+unpenalised intercept, solved exactly by Newton steps. The result is stored and applied as
+an MLlib pipeline.
 """
 
 from __future__ import annotations
 
 import json
-import math
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.common import _py2java
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabforge.operators import newton
 from tabforge.operators.preprocess import (
     FEATURES, ModelSpec, PreprocessState, fit_preprocess_state, fit_preprocessing, vector_layout)
 
@@ -49,27 +51,18 @@ def check_inputs(df: DataFrame, inputs: list[str]) -> None:
         raise ValueError(f"model input column {missing[0]!r} is missing from the input")
 
 
-# L1 weight below which the penalty is solved as pure ridge: with a strongly convex
-# objective of modulus (1 - r), dropping r*|w|_1 moves the minimiser by at most
-# r*sqrt(d)/(1 - r) in L2 norm, far below fitting tolerance for such r, and the
-# smooth problem converges several times faster than the orthant-wise solver.
-NEGLIGIBLE_L1_SHIFT = 1e-5
-
-
-def effective_l1_ratio(spec: ModelSpec, n_features: int) -> float:
-    r = spec.l1_ratio
-    if 0 < r < 1 and r * math.sqrt(max(n_features, 1)) / (1 - r) < NEGLIGIBLE_L1_SHIFT:
-        return 0.0
-    return r
-
-
-def logistic_regression(spec: ModelSpec, n_train: int, n_features: int = 1) -> LogisticRegression:
-    return LogisticRegression(
-        featuresCol=FEATURES, labelCol=LABEL, predictionCol=PREDICTION,
-        probabilityCol=PROBABILITY, rawPredictionCol=RAW, family="binomial",
-        regParam=1.0 / (spec.reg_c * n_train),
-        elasticNetParam=effective_l1_ratio(spec, n_features),
-        standardization=False, fitIntercept=True, maxIter=spec.max_iter, tol=spec.tol)
+def logistic_regression(features: DataFrame, spec: ModelSpec,
+                        n_features: int) -> LogisticRegressionModel:
+    """MLlib's model with the exact minimiser's coefficients."""
+    rows = newton.sparse_rows(features, FEATURES, LABEL)
+    weights, intercept = newton.fit(rows, n_features, spec.reg_c, spec.l1_ratio)
+    spark = features.sparkSession
+    name = "org.apache.spark.ml.classification.LogisticRegressionModel"
+    fitted = getattr(spark._jvm, name)(f"LogisticRegression_{uuid.uuid4().hex[:12]}",
+                                       _py2java(spark.sparkContext, Vectors.dense(weights)),
+                                       intercept)
+    return (LogisticRegressionModel(fitted).setFeaturesCol(FEATURES).setPredictionCol(PREDICTION)
+            .setProbabilityCol(PROBABILITY).setRawPredictionCol(RAW))
 
 
 def fit_model(train: DataFrame, spec: ModelSpec, state: PreprocessState | None = None,
@@ -82,13 +75,16 @@ def fit_model(train: DataFrame, spec: ModelSpec, state: PreprocessState | None =
     check_inputs(train, spec.inputs)
     rows = train.select(spec.key, spec.label, *spec.inputs)
     prep, state = fit_preprocessing(rows, spec, state)
-    if features is None:
+    own = features is None
+    if own:
         features = (prep.transform(rows)
                     .select(FEATURES, F.col(spec.label).cast("double").alias(LABEL))
                     .persist())
     n_train = features.count()
     n_features = len(vector_layout(spec, state))
-    lr_model = logistic_regression(spec, n_train, n_features).fit(features)
+    lr_model = logistic_regression(features, spec, n_features)
+    if own:
+        features.unpersist()
     pipeline = PipelineModel(stages=list(prep.stages) + [lr_model])
     return FittedModel(pipeline, spec, state, n_train)
 

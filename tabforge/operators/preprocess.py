@@ -39,8 +39,6 @@ class ModelSpec:
     reg_c: float = 1.0
     l1_ratio: float = 0.0
     max_categories: int = 100_000
-    max_iter: int = 1000
-    tol: float = 1e-10
 
 
 @dataclass

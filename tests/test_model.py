@@ -69,3 +69,53 @@ def test_scoring_keeps_columns_and_ignores_unseen(spark):
     with_extra = MD.score(model, df.withColumn("junk", F.lit(1))).select("k", "prediction")
     plain = MD.score(model, df).select("k", "prediction")
     assert with_extra.exceptAll(plain).count() == 0
+
+
+def test_fit_is_exact_on_the_whole_manifest(spark, small):
+    from tabforge.plans import survival_model as SM
+
+    rows = SM.labelled_features(spark, small)
+    spec = SM.model_spec()
+    model = MD.fit_model(rows, spec)
+    vectors = MD.training_features(rows, spec, model.state).collect()
+    X = np.array([r[0].toArray() for r in vectors])
+    w = _newton(X, np.array([r[1] for r in vectors]), spec.reg_c)
+    got = np.append(model.classifier.coefficients.toArray(), model.classifier.intercept)
+    assert len(w) > 300 and np.allclose(got, w, rtol=1e-4, atol=1e-6)
+
+
+def test_l1_term_meets_its_optimality_conditions(spark):
+    from pyspark.ml.linalg import Vectors
+
+    from tabforge.operators import newton
+
+    rng = np.random.default_rng(4)
+    X = rng.normal(size=(200, 12)) * (rng.random((200, 12)) < 0.6)
+    y = (rng.random(200) < 1 / (1 + np.exp(-X[:, 0] + X[:, 1]))).astype(float)
+    df = spark.createDataFrame([(Vectors.dense(x) if i % 2 else Vectors.sparse(
+        12, np.flatnonzero(x), x[x != 0]), float(t)) for i, (x, t) in enumerate(zip(X, y))],
+        ["f", "y"])
+    r, c = 0.9, 0.2
+    w, b = newton.fit(newton.sparse_rows(df, "f", "y"), 12, c, r)
+    error = 1 / (1 + np.exp(-X @ w - b)) - y
+    slope = c * X.T @ error + (1 - r) * w
+    assert abs(error.sum()) < 1e-6 and 0 < (w == 0).sum() < 12
+    assert np.allclose(slope[w != 0], -r * np.sign(w[w != 0]), atol=1e-6)
+    assert (np.abs(slope[w == 0]) <= r + 1e-6).all()
+
+
+def test_scoring_uses_what_training_stored(spark, small):
+    from tabforge.plans import scoring as SC
+    from tabforge.plans import survival_model as SM
+
+    SM.train_survival_model(spark, small)
+    _, _, trained = SM.stored_model(spark, small)
+    versions = SM.register_and_promote_model(spark, small).collect()
+    SM.tune_logistic_regression(spark, small)
+    assert SM.stored_model(spark, small)[2] == trained
+    best, = (v.run_id for v in versions if v.stage == "production")
+    pipeline, inputs, run_id = SM.stored_model(spark, small, "production")
+    assert run_id == best
+    by_stage = SC.score_manifest_batch(spark, small, "production").select("PassengerId", "prediction")
+    direct = MD.score(pipeline, SM.scoring_features(spark, small, distinct=False), inputs)
+    assert by_stage.exceptAll(direct.select("PassengerId", "prediction")).count() == 0
