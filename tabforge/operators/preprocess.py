@@ -38,7 +38,7 @@ class ModelSpec:
     categorical: list[str]
     reg_c: float = 1.0
     l1_ratio: float = 0.0
-    max_categories: int = 100_000
+    max_categories: int | None = None
 
 
 @dataclass
@@ -123,19 +123,17 @@ def category_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def fit_vocabulary(df: DataFrame, columns: Sequence[str],
-                   max_categories: int = 100_000) -> dict[str, list[Category]]:
+                   max_categories: int | None = None) -> dict[str, list[Category]]:
     """Distinct training values of each column, ordered by their own type, null last.
 
-    The vocabulary is model state and is collected; a column with more than
-    ``max_categories`` values is refused rather than gathered.
+    The vocabulary is model state and is collected. A caller may set ``max_categories``
+    to refuse columns with more values.
     """
     counts = category_counts(df, columns)
-    sizes = {r["column"]: r["k"] for r in counts.groupBy("column").agg(
-        F.count(F.lit(1)).alias("k")).collect()}
-    for c, k in sizes.items():
-        if k > max_categories:
-            raise ValueError(f"column {c!r} has {k} categories, above max_categories="
-                             f"{max_categories}")
+    if max_categories is not None:
+        for r in counts.groupBy("column").count().where(F.col("count") > max_categories).collect():
+            raise ValueError(f"column {r['column']!r} has {r['count']} categories, above "
+                             f"max_categories={max_categories}")
     vocab: dict[str, list[Category]] = {c: [] for c in columns}
     for r in counts.collect():
         value = r["flag"] if r["flag"] is not None else (r["num"] if r["num"] is not None

@@ -22,41 +22,43 @@ def _is_numeric(dt: T.DataType) -> bool:
     return isinstance(dt, NUMERIC_TYPES)
 
 
-def profile_table(df: DataFrame, exact_distinct: bool = True) -> DataFrame:
+def profile_table(df: DataFrame) -> DataFrame:
     """One row per column: type, rows, nulls, distinct non-null values, empty strings,
-    and min/max/mean/sample stddev for numeric columns, all from one aggregation."""
+    and min/max/mean/sample stddev for numeric columns.
+
+    One pass without a shuffle gives all but the distinct values. Those are counted over
+    narrow (column, value) pairs, which tasks deduplicate before they are shuffled.
+    """
     aggs: list[Column] = [F.count(F.lit(1)).alias("__rows")]
+    rows, pairs = [], []
+    none = F.lit(None).cast("double")
     for i, f in enumerate(df.schema.fields):
         c = F.col(f"`{f.name}`")
-        distinct = F.countDistinct(c) if exact_distinct else F.approx_count_distinct(c, 0.01)
-        aggs += [
-            F.count(c).alias(f"n{i}"),
-            distinct.alias(f"d{i}"),
-            (F.count_if(c == F.lit("")) if isinstance(f.dataType, T.StringType)
-             else F.lit(0).cast("bigint")).alias(f"e{i}"),
-        ]
-        if _is_numeric(f.dataType):
+        text, numeric = isinstance(f.dataType, T.StringType), _is_numeric(f.dataType)
+        aggs += [F.count(c).alias(f"n{i}"),
+                 (F.count_if(c == "") if text else F.lit(0).cast("bigint")).alias(f"e{i}")]
+        if numeric:
             x = c.cast("double")
             aggs += [F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}"),
                      F.avg(x).alias(f"mu{i}"), F.stddev_samp(x).alias(f"sd{i}")]
-    summary = df.agg(*aggs)
-    none = F.lit(None).cast("double")
-    rows = []
-    for i, f in enumerate(df.schema.fields):
-        num = _is_numeric(f.dataType)
+        # Adding zero makes one value of -0.0 and 0.0, which compare as equal.
+        fraction = isinstance(f.dataType, (T.DoubleType, T.FloatType))
+        pairs.append(F.struct(F.lit(i).alias("place"),
+                              (c + F.lit(0.0) if fraction else c).cast("string").alias("value")))
         rows.append(F.struct(
-            F.lit(f.name).alias("column"),
+            F.lit(i).alias("place"), F.lit(f.name).alias("column"),
             F.lit(f.dataType.simpleString()).alias("data_type"),
-            F.col("__rows").alias("n_rows"),
-            (F.col("__rows") - F.col(f"n{i}")).alias("n_null"),
-            F.col(f"d{i}").cast("bigint").alias("n_distinct"),
-            F.col(f"e{i}").cast("bigint").alias("n_empty"),
-            (F.col(f"lo{i}") if num else none).alias("min_num"),
-            (F.col(f"hi{i}") if num else none).alias("max_num"),
-            (F.col(f"mu{i}") if num else none).alias("mean"),
-            (F.col(f"sd{i}") if num else none).alias("stddev"),
-        ))
-    return summary.select(F.inline(F.array(*rows)))
+            F.col("__rows").alias("n_rows"), (F.col("__rows") - F.col(f"n{i}")).alias("n_null"),
+            F.col(f"e{i}").alias("n_empty"),
+            *[(F.col(f"{part}{i}") if numeric else none).alias(name) for part, name in
+              (("lo", "min_num"), ("hi", "max_num"), ("mu", "mean"), ("sd", "stddev"))]))
+    summary = df.agg(*aggs).select(F.inline(F.array(*rows)))
+    distinct = (df.select(F.inline(F.array(*pairs))).where("value is not null").distinct()
+                .groupBy("place").agg(F.count(F.lit(1)).alias("n_distinct")))
+    return summary.join(distinct, "place", "left").select(
+        "column", "data_type", "n_rows", "n_null",
+        F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("n_distinct"), "n_empty",
+        "min_num", "max_num", "mean", "stddev")
 
 
 def _long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -103,31 +105,24 @@ def _sketch_input(df: DataFrame, name: str) -> Column:
     return c.cast("string")
 
 
-def approx_distinct_counts(df: DataFrame, lg_config_k: int = 14, exact_below: int = 1000,
+def approx_distinct_counts(df: DataFrame, lg_config_k: int = 14,
                            merge_groups: int = 512) -> DataFrame:
-    """Distinct non-null values per column from mergeable HyperLogLog sketches.
+    """Distinct non-null values per column from mergeable HyperLogLog sketches, in one pass.
 
     Sketches are built per input partition and merged in two levels: first into
     ``merge_groups`` groups (spread over many reducers), then into one, so the final
     task merges a bounded number of sketches however many tasks read the table. With
-    ``lg_config_k = 14`` the relative standard error is about 0.8%. Columns whose
-    estimate is small are then counted exactly in a second, cheap pass.
+    ``lg_config_k = 14`` the relative standard error is about 0.8%. A sketch of up to a
+    thousand values still lists their hashes, so small counts are exact.
     """
-    names = df.columns
     group = F.pmod(F.spark_partition_id(), F.lit(merge_groups)).alias("__g")
     partial = df.groupBy(group).agg(*[F.hll_sketch_agg(_sketch_input(df, c), lg_config_k)
-                                      .alias(f"s{i}") for i, c in enumerate(names)])
-    est = partial.agg(*[F.hll_sketch_estimate(F.hll_union_agg(f"s{i}")).alias(f"a{i}")
-                        for i in range(len(names))]).first()
-    small = [c for i, c in enumerate(names) if est[f"a{i}"] < exact_below]
-    exact = {}
-    if small:
-        row = df.agg(*[F.countDistinct(F.col(f"`{c}`")).alias(f"x{i}")
-                       for i, c in enumerate(small)]).first()
-        exact = {c: row[f"x{i}"] for i, c in enumerate(small)}
-    spark = df.sparkSession
-    values = [(c, int(exact.get(c, est[f"a{i}"]))) for i, c in enumerate(names)]
-    return spark.createDataFrame(values, "column string, approx_distinct bigint")
+                                      .alias(f"s{i}") for i, c in enumerate(df.columns)])
+    merged = partial.agg(*[F.hll_sketch_estimate(F.hll_union_agg(f"s{i}")).alias(f"a{i}")
+                           for i in range(len(df.columns))])
+    return merged.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.coalesce(F.col(f"a{i}"), F.lit(0)).cast("bigint")
+                 .alias("approx_distinct")) for i, c in enumerate(df.columns)])))
 
 
 def approx_quantiles(df: DataFrame, group_col: str, value_cols: Sequence[str],
@@ -142,29 +137,23 @@ def approx_quantiles(df: DataFrame, group_col: str, value_cols: Sequence[str],
     return grouped.select(group_col, F.inline(F.array(*structs)))
 
 
-def hot_keys(df: DataFrame, columns: Sequence[str], min_share: float = 0.01,
-             sample_rows: int = 200_000, seed: int = 17) -> DataFrame:
-    """Values holding more than ``min_share`` of all rows, with exact counts.
+def hot_keys(df: DataFrame, columns: Sequence[str], min_share: float = 0.01) -> DataFrame:
+    """Values holding more than ``min_share`` of all rows, with estimated counts.
 
-    A Bernoulli sample proposes candidates (values with at least half the wanted share
-    in the sample); a second pass counts only those candidates exactly. The candidate
-    list is bounded by ``2 / min_share`` per column, so it can be broadcast.
+    Each column's most frequent values come from a mergeable sketch over all rows, in one
+    pass. It tracks enough values to keep counts within a tenth of ``min_share``, so every
+    value above ``min_share`` is found and none below half of it.
     """
-    n = df.count()
-    spark = df.sparkSession
-    if n == 0:
-        return spark.createDataFrame([], "column string, value string, est_count bigint")
-    fraction = min(1.0, sample_rows / n)
-    texts = df.select(*[value_text(c, df.schema[c].dataType).alias(c) for c in columns])
-    sample = texts.sample(fraction=fraction, seed=seed) if fraction < 1.0 else texts
-    long_sample = sample.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in columns])))
-    sampled = long_sample.groupBy("column", "value").count()
-    m = max(1, int(round(n * fraction)))
-    floor_count = max(1.0, 0.5 * min_share * m)
-    candidates = sampled.where(F.col("count") >= floor_count).select("column", "value")
-    long_all = texts.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in columns])))
-    exact = (long_all.join(F.broadcast(candidates), ["column", "value"], "left_semi")
-             .groupBy("column", "value").agg(F.count(F.lit(1)).alias("est_count")))
-    return exact.where(F.col("est_count") >= F.lit(0.5 * min_share * n))
+    most, tracked = int(2 / min_share), int(100 / min_share)
+    texts = df.select(*[value_text(c, df.schema[c].dataType).alias(f"v{i}")
+                        for i, c in enumerate(columns)])
+    found = texts.agg(F.count(F.lit(1)).alias("n"), *[
+        F.expr(f"approx_top_k(v{i}, {most}, {tracked})").alias(f"t{i}")
+        for i in range(len(columns))])
+    tops = [found.select("n", F.lit(c).alias("column"), F.inline(f"t{i}").alias("value", "est_count"))
+            for i, c in enumerate(columns)]
+    every = tops[0]
+    for top in tops[1:]:
+        every = every.unionByName(top)
+    return (every.where(F.col("value").isNotNull() & (F.col("est_count") > 0.75 * min_share * F.col("n")))
+            .select("column", "value", "est_count"))

@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 
 from tabforge.functions import columns as C
 from tabforge.operators import profiling
-from tabforge.operators.joins import bounded_broadcast
+from tabforge.operators.joins import bounded_broadcast, join_bounded
 from tabforge.operators.preprocess import category_counts
 from tabforge.plans import passengers as P
 from tabforge.session import read_table
+from tabforge.sources.tables import database_setup, table_overwrite, table_scan
+
+CHECKS_DATABASE = "manifest_checks"
+QUARANTINED_RECORDS = "quarantined_records"
 
 
 def _train(spark: SparkSession, folder: str) -> DataFrame:
@@ -297,11 +301,16 @@ def train_score_shift_report(spark: SparkSession, folder: str) -> DataFrame:
     return row.select(F.inline(F.array(*structs)))
 
 
-def domain_violations(records: DataFrame, voyages: DataFrame, ports: DataFrame) -> DataFrame:
-    """(source, PassengerId, rule) for every broken domain rule; nulls break no rule.
+def check_domains(records: DataFrame, voyages: DataFrame, ports: DataFrame) -> DataFrame:
+    """``records`` with ``rules``, the names of the domain rules that each one breaks.
 
-    Port codes and sailing ids are checked with left-anti joins against their tables.
+    Nulls break no rule. All rules are checked in one pass: known port codes and sailings
+    are looked up in their tables, which are broadcast as long as they are small.
     """
+    port_codes = ports.select(F.col("port_code").alias("Embarked"), F.lit(True).alias("_port"))
+    sailings = voyages.select("voyage_id", F.lit(True).alias("_voyage"))
+    looked_up = join_bounded(join_bounded(records, port_codes.distinct(), ["Embarked"], how="left"),
+                             sailings.distinct(), ["voyage_id"], how="left")
     rules = {
         "pclass": ~F.col("Pclass").isin(1, 2, 3),
         "sex": ~F.col("Sex").isin("male", "female"),
@@ -309,27 +318,34 @@ def domain_violations(records: DataFrame, voyages: DataFrame, ports: DataFrame)
         "fare": F.col("Fare") < 0,
         "sibsp": F.col("SibSp") < 0,
         "parch": F.col("Parch") < 0,
-        "survived": (F.col("source") == "train") & ~F.col("Survived").isin(0, 1),
+        "embarked": F.col("Embarked").isNotNull() & F.col("_port").isNull(),
+        "voyage": F.col("voyage_id").isNotNull() & F.col("_voyage").isNull(),
+        "survived": ~F.col("Survived").isin(0, 1),
     }
-    flagged = records.select(P.KEY, "source", F.array_compact(F.array(*[
-        F.when(cond, F.lit(name)) for name, cond in rules.items()])).alias("rules"))
-    simple = flagged.select("source", P.KEY, F.explode("rules").alias("rule"))
-    port_codes = ports.select(F.col("port_code").alias("Embarked"))
-    bad_port = (records.where(F.col("Embarked").isNotNull())
-                .join(port_codes, "Embarked", "left_anti")
-                .select("source", P.KEY, F.lit("embarked").alias("rule")))
-    bad_voyage = (records.where(F.col("voyage_id").isNotNull())
-                  .join(voyages.select("voyage_id"), "voyage_id", "left_anti")
-                  .select("source", P.KEY, F.lit("voyage").alias("rule")))
-    return simple.unionByName(bad_port).unionByName(bad_voyage)
+    broken = F.array_compact(F.array(*[F.when(c, F.lit(name)) for name, c in rules.items()]))
+    return looked_up.select(*records.columns, broken.alias("rules"))
+
+
+def quarantine_invalid(records: DataFrame, voyages: DataFrame, ports: DataFrame,
+                       database: str = CHECKS_DATABASE) -> tuple[DataFrame, DataFrame]:
+    """Store the records that break a domain rule, once each and with their rules, in the
+    quarantine table. Returns that table and the other records, unchanged."""
+    spark = records.sparkSession
+    checked = check_domains(records, voyages, ports)
+    database_setup(spark, database)
+    name = f"`{database}`.`{QUARANTINED_RECORDS}`"
+    table_overwrite(checked.where(F.size("rules") > 0).dropDuplicates(["source", P.KEY]), name)
+    return table_scan(spark, name), checked.where(F.size("rules") == 0).drop("rules")
 
 
 def validate_manifest_domains(spark: SparkSession, folder: str) -> DataFrame:
-    cols = [P.KEY, "Survived", "Pclass", "Sex", "Age", "SibSp", "Parch", "Fare", "Embarked",
-            "voyage_id"]
-    records = _both_distinct(spark, folder, cols)
-    return domain_violations(records, read_table(spark, folder, "voyages"),
-                             read_table(spark, folder, "ports"))
+    """(source, PassengerId, rule) for every domain rule that a record of either manifest
+    breaks, from the quarantine table that these records are moved to."""
+    records = _train(spark, folder).withColumn("source", F.lit("train")).unionByName(
+        _score(spark, folder).withColumn("source", F.lit("score")), allowMissingColumns=True)
+    quarantined, _ = quarantine_invalid(records, read_table(spark, folder, "voyages"),
+                                        read_table(spark, folder, "ports"))
+    return quarantined.select("source", P.KEY, F.explode("rules").alias("rule"))
 
 
 def voyage_load_vs_capacity(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,20 +7,24 @@ worker and no shuffle; it is a per-row map and scales with the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tabforge.operators import model as MD
 from tabforge.plans import passengers as P
 from tabforge.plans.features import (DATABASE, SCORE_FEATURES, qualified,
                                      store_feature_tables)
 from tabforge.plans.survival_model import stored_model
-from tabforge.session import fresh_folder, path_exists, read_table, workspace
+from tabforge.session import fresh_folder, path_exists, read_table
 from tabforge.sources.tables import database_setup, publish_view, table_scan, write_partitions
 
 PREDICTIONS_VIEW = "survival_predictions"
 SCORE_COLUMNS = ["PassengerId", "PassengerClass", "Name", "Sex", "Age", "Fare", "Cabin",
                  "Embarked", "Title", "HasCabin", "FamilySize", "voyage_id", "recorded_at"]
+PREDICTIONS = "PassengerId bigint, voyage_id bigint, recorded_at timestamp_ntz, prediction double"
+BATCH = "merge_batch"
+BATCH_FIELD = T.StructField(BATCH, T.DateType())
 
 
 def score_features(pipeline, inputs: list[str], features: DataFrame,
@@ -76,9 +80,11 @@ def lookup_features_by_id(spark: SparkSession, folder: str) -> DataFrame:
     return lookup(store, requested)
 
 
-def feature_store(spark: SparkSession, folder: str, buckets: int = 64,
+def feature_store(spark: SparkSession, folder: str, bucket_rows: int = 250_000,
                   database: str = DATABASE) -> DataFrame:
+    """The scoring features, bucketed by id into buckets of about ``bucket_rows`` rows."""
     database_setup(spark, database)
+    buckets = read_table(spark, folder, "manifest_score").count() // bucket_rows + 1
     name = qualified("score_feature_store", database)
     rows = P.add_features(P.distinct_records(read_table(spark, folder, "manifest_score")),
                           "score").select(*SCORE_COLUMNS)
@@ -94,97 +100,56 @@ def lookup(store: DataFrame, requested: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- incremental jobs
 
-def day_runs(df: DataFrame, runs: int = 8) -> list[tuple]:
-    """Consecutive calendar days of ``df`` cut into at most ``runs`` (first, last) ranges.
+def merge_batches(rows: DataFrame, table: str, batch: Column) -> None:
+    """Merge batches into the stored table below ``table``; ``batch`` names each row's batch.
 
-    A run takes the daily batches of its range together; the jobs below give the same
-    table for any cut, so the number of runs only trades run count against run size.
+    Every batch is a partition of its own, so a merge writes the new rows only. A batch
+    that is merged again, say after a stop, replaces itself.
     """
-    days = [r["day"] for r in df.select(F.to_date("recorded_at").alias("day")).distinct()
-            .orderBy("day").collect()]
-    if not days:
-        return []
-    per = -(-len(days) // max(1, runs))
-    return [(days[i], days[min(i + per, len(days)) - 1]) for i in range(0, len(days), per)]
+    write_partitions(rows.withColumn(BATCH, batch), table, [BATCH])
 
 
-def _in_range(first, last):
-    day = F.to_date("recorded_at")
-    return (day >= F.lit(first)) & (day <= F.lit(last))
+def merged_rows(spark: SparkSession, table: str, schema: T.StructType, key: str,
+                order_col: str) -> DataFrame:
+    """The merged table: each key's row with the latest ``order_col``, later batches first."""
+    stored = spark.read.schema(T.StructType([*schema, BATCH_FIELD])).parquet(table)
+    latest = F.max_by(F.struct(*schema.names), F.struct(order_col, BATCH))
+    return stored.groupBy(key).agg(latest.alias("row")).select("row.*")
 
 
-def merge_batch(spark: SparkSession, table_folder: str, batch: DataFrame, key: str,
-                order_col: str) -> str:
-    """Merge ``batch`` into the table at ``table_folder`` and return the new version's folder.
+def upsert_manifest_records(spark: SparkSession, folder: str,
+                            table: str | None = None) -> DataFrame:
+    """Merge the labelled records, a batch per calendar day, into a table keyed by PassengerId.
 
-    A batch row with a new key is inserted; one with a stored key replaces the stored
-    row when its ``order_col`` is equal or later. The merge is a full outer join by key
-    (both sides shuffled by key), written as a new version folder, so a failed run
-    leaves the previous version intact and rerunning a batch changes nothing.
+    ``table`` is the folder of a lasting table, which may hold earlier batches; by default
+    a new one is made.
     """
-    incoming = batch.dropDuplicates([key, order_col])
-    newest = incoming.groupBy(key).agg(F.max(order_col).alias("__newest"))
-    incoming = incoming.join(newest, key).where(F.col(order_col) == F.col("__newest")).drop(
-        "__newest").dropDuplicates([key])
-    columns = batch.columns
-    stored = spark.read.parquet(table_folder) if path_exists(spark, table_folder) else None
-    if stored is None:
-        merged = incoming
-    else:
-        s = stored.alias("s")
-        b = incoming.alias("b")
-        take_batch = F.col(f"b.{key}").isNotNull() & (
-            F.col(f"s.{key}").isNull() | (F.col(f"b.{order_col}") >= F.col(f"s.{order_col}")))
-        merged = s.join(b, F.col(f"s.{key}") == F.col(f"b.{key}"), "full_outer").select(*[
-            F.when(take_batch, F.col(f"b.{c}")).otherwise(F.col(f"s.{c}")).alias(c)
-            for c in columns])
-    out = fresh_folder(spark, "versions")
-    merged.write.mode("overwrite").parquet(out)
-    return out
-
-
-def upsert_manifest_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the labelled records day by day into a stored table keyed by PassengerId."""
     train = read_table(spark, folder, "manifest_train")
-    current = None
-    pointer = f"{workspace(spark)}/upsert-{_token()}"
-    runs = day_runs(train)
-    for first, last in runs:
-        batch = train.where(_in_range(first, last))
-        current = merge_batch(spark, current or pointer, batch, P.KEY, "recorded_at")
-    if runs:
-        # Merging the last batch again must change nothing.
-        first, last = runs[-1]
-        current = merge_batch(spark, current, train.where(_in_range(first, last)), P.KEY,
-                              "recorded_at")
-    if current is None:
-        return spark.createDataFrame([], train.schema)
-    return spark.read.parquet(current).select(*train.columns)
-
-
-def _token() -> str:
-    import uuid
-    return uuid.uuid4().hex[:12]
-
-
-def incremental_score_new_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Score, day by day, only records whose id is not yet in the predictions table."""
+    table = table or fresh_folder(spark, "merged-records")
+    merge_batches(train, table, F.to_date("recorded_at"))
+    return merged_rows(spark, table, train.schema, P.KEY, "recorded_at")
+
+
+def incremental_score_new_records(spark: SparkSession, folder: str,
+                                  table: str | None = None) -> DataFrame:
+    """Append predictions for the records whose id is not yet in the predictions table.
+
+    All waiting days are scored in one pass, each record with the first day it occurs on;
+    the result is the same as for a run per day. ``table`` is the folder of a lasting
+    predictions table; by default a new one is made.
+    """
     pipeline, inputs, _ = stored_model(spark, folder)
     score = read_table(spark, folder, "manifest_score")
-    table = fresh_folder(spark, "predictions")
-    schema = "PassengerId bigint, voyage_id bigint, recorded_at timestamp_ntz, prediction double"
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(table)
-    runs = day_runs(score)
-    # The last run is repeated: records it already scored must add nothing.
-    for first, last in runs + runs[-1:]:
-        done = spark.read.parquet(table).select(P.KEY)
-        batch = (score.where(_in_range(first, last))
-                 .join(done, P.KEY, "left_anti").dropDuplicates([P.KEY]))
-        feats = P.add_features(batch, "score")
-        scored = MD.score(pipeline, feats, inputs).select(P.KEY, "voyage_id", "recorded_at",
-                                                           "prediction")
-        scored.write.mode("append").parquet(table)
-    return spark.read.parquet(table)
+    table = table or fresh_folder(spark, "predictions")
+    waiting = score
+    if path_exists(spark, table):
+        done = spark.read.schema(PREDICTIONS).parquet(table).select(P.KEY)
+        waiting = score.join(done, P.KEY, "left_anti")
+    first = F.min_by(F.struct(*score.columns), "recorded_at").alias("row")
+    records = waiting.groupBy(P.KEY).agg(first).select("row.*")
+    scored = MD.score(pipeline, P.add_features(records, "score"), inputs)
+    scored.select(P.KEY, "voyage_id", "recorded_at", "prediction").write.mode("append").parquet(table)
+    return spark.read.schema(PREDICTIONS).parquet(table)
 
 
 def write_features_by_voyage(spark: SparkSession, folder: str, hot_voyage: int = 1000) -> DataFrame:

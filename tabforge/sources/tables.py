@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tabforge.session import fresh_folder
 
@@ -38,17 +37,17 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def write_partitions(df: DataFrame, folder: str, partition_by: list[str],
-                     replace_all: bool = False, writers_per_partition: int = 8) -> None:
+                     replace_all: bool = False, rows_per_file: int = 5_000_000) -> None:
     """Write ``df`` partitioned by columns; by default only the partitions present in
     ``df`` are replaced and every other partition of the folder stays untouched.
 
-    Rows are spread over up to ``writers_per_partition`` tasks per output partition,
-    so one very large partition (a hot key) is written in parallel, not by one task.
+    Rows are dealt out by partition and rebalanced by size: tasks share a very large
+    partition (a hot key), and small ones are written together.
     """
     mode = "static" if replace_all else "dynamic"
-    spread = F.pmod(F.xxhash64(*df.columns), F.lit(writers_per_partition))
-    (df.repartition(*[F.col(c) for c in partition_by], spread)
+    (df.hint("rebalance", *partition_by)
        .write.mode("overwrite")
        .option("partitionOverwriteMode", mode)
+       .option("maxRecordsPerFile", rows_per_file)
        .partitionBy(*partition_by)
        .parquet(folder))
