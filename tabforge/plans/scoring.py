@@ -7,7 +7,7 @@ worker and no shuffle; it is a per-row map and scales with the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,8 +23,8 @@ PREDICTIONS_VIEW = "survival_predictions"
 SCORE_COLUMNS = ["PassengerId", "PassengerClass", "Name", "Sex", "Age", "Fare", "Cabin",
                  "Embarked", "Title", "HasCabin", "FamilySize", "voyage_id", "recorded_at"]
 PREDICTIONS = "PassengerId bigint, voyage_id bigint, recorded_at timestamp_ntz, prediction double"
-BATCH = "merge_batch"
-BATCH_FIELD = T.StructField(BATCH, T.DateType())
+MERGED_AT = "merged_at"
+MERGED_FIELD = T.StructField(MERGED_AT, T.TimestampType())
 
 
 def score_features(pipeline, inputs: list[str], features: DataFrame,
@@ -100,33 +100,36 @@ def lookup(store: DataFrame, requested: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- incremental jobs
 
-def merge_batches(rows: DataFrame, table: str, batch: Column) -> None:
-    """Merge batches into the stored table below ``table``; ``batch`` names each row's batch.
+def merge_batch(rows: DataFrame, table: str) -> None:
+    """Merge a batch into the stored table below ``table``, which need not exist yet.
 
-    Every batch is a partition of its own, so a merge writes the new rows only. A batch
-    that is merged again, say after a stop, replaces itself.
+    The rows are appended, so a merge costs what its batch costs; ``merged_rows`` resolves
+    them. Spark shows a batch whole or, after a stop, not at all, and merging one again
+    changes no result.
     """
-    write_partitions(rows.withColumn(BATCH, batch), table, [BATCH])
+    rows.withColumn(MERGED_AT, F.current_timestamp()).write.mode("append").parquet(table)
 
 
 def merged_rows(spark: SparkSession, table: str, schema: T.StructType, key: str,
                 order_col: str) -> DataFrame:
-    """The merged table: each key's row with the latest ``order_col``, later batches first."""
-    stored = spark.read.schema(T.StructType([*schema, BATCH_FIELD])).parquet(table)
-    latest = F.max_by(F.struct(*schema.names), F.struct(order_col, BATCH))
-    return stored.groupBy(key).agg(latest.alias("row")).select("row.*")
+    """The merged table: for each key the row with the latest ``order_col``, and of equally
+    late rows the one merged last."""
+    stored = spark.read.schema(T.StructType([*schema, MERGED_FIELD])).parquet(table)
+    order = F.struct(order_col, MERGED_AT, F.xxhash64(*schema.names))
+    return (stored.groupBy(key).agg(F.max_by(F.struct(*schema.names), order).alias("row"))
+            .select("row.*"))
 
 
 def upsert_manifest_records(spark: SparkSession, folder: str,
                             table: str | None = None) -> DataFrame:
-    """Merge the labelled records, a batch per calendar day, into a table keyed by PassengerId.
+    """Merge the labelled records into a stored table keyed by PassengerId.
 
-    ``table`` is the folder of a lasting table, which may hold earlier batches; by default
-    a new one is made.
+    All days are merged at once, with the same result as day after day. ``table`` is the
+    folder of a lasting table, which may hold earlier batches; by default a new one is made.
     """
     train = read_table(spark, folder, "manifest_train")
     table = table or fresh_folder(spark, "merged-records")
-    merge_batches(train, table, F.to_date("recorded_at"))
+    merge_batch(train, table)
     return merged_rows(spark, table, train.schema, P.KEY, "recorded_at")
 
 

@@ -22,11 +22,11 @@ def test_merging_survives_stops_repeats_and_other_cuts(spark):
         return sorted((r.k, r.v) for r in found)
 
     whole, daily = fresh_folder(spark, "merge"), fresh_folder(spark, "merge")
-    SC.merge_batches(rows, whole, by_day)
-    SC.merge_batches(rows.where(by_day == "2024-01-01"), daily, by_day)
+    SC.merge_batch(rows, whole)
+    SC.merge_batch(rows.where(by_day == "2024-01-01"), daily)
     assert merged(daily) == [(1, "old"), (2, "late")]  # as after a stop
     for _ in range(2):
-        SC.merge_batches(rows.where(by_day == "2024-01-03"), daily, by_day)
+        SC.merge_batch(rows.where(by_day == "2024-01-03"), daily)
         assert merged(daily) == merged(whole) == [(1, "new"), (2, "late"), (3, "three")]
 
 
