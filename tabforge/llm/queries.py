@@ -12,6 +12,7 @@ from tabforge.llm.mixing import mixed_sizes
 from tabforge.llm.pieces import encode_documents
 from tabforge.llm.quality import quality_decisions
 from tabforge.llm.simhash import near_duplicate_groups
+from tabforge.llm.token_counts import count_tokens
 from tabforge.llm.token_files import read_token_files, write_token_files
 from tabforge.llm.top_k import top_matches
 from tabforge.llm.vector_dedup import near_duplicate_vectors
@@ -75,3 +76,8 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_recurring_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All documents, without the lines that recur across them."""
     return drop_recurring_lines(read_table(spark, folder, "documents"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of tokens, and whether that is over the limit."""
+    return count_tokens(read_table(spark, folder, "documents"), tokenizer_path("word_bpe_49k.json"))
