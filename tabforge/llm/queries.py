@@ -12,6 +12,7 @@ from tabforge.llm.mixing import mixed_sizes
 from tabforge.llm.pieces import encode_documents
 from tabforge.llm.quality import quality_decisions
 from tabforge.llm.simhash import near_duplicate_groups
+from tabforge.llm.token_alignment import align_documents
 from tabforge.llm.token_counts import count_tokens
 from tabforge.llm.token_files import read_token_files, write_token_files
 from tabforge.llm.top_k import top_matches
@@ -81,3 +82,9 @@ def documents_without_recurring_lines(spark: SparkSession, folder: str) -> DataF
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of tokens, and whether that is over the limit."""
     return count_tokens(read_table(spark, folder, "documents"), tokenizer_path("word_bpe_49k.json"))
+
+
+def document_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers' tokens meet in every document."""
+    return align_documents(read_table(spark, folder, "documents"),
+                           tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
