@@ -18,6 +18,8 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from hashlib import sha256
+from itertools import chain
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +31,8 @@ from pyspark.sql import functions as F
 from tabforge.llm.word_parts import PartNumbers, byte_slices, split_texts
 from tabforge.session import fresh_folder, ship_package
 
-BLOCK_BYTES = 8 << 20
-PART_BYTES = 1 << 19
+BLOCK_BYTES = 4 << 20
+PART_BYTES = 1 << 18
 SPACE_SIGN = "▁"
 
 BLOCK = ("block long, doc_ids array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, "
@@ -94,10 +96,14 @@ def same_bytes(a: Side, b: Side) -> np.ndarray:
     return np.array([ids.get(token, -1) for token in a.token_bytes])
 
 
-def _flat(lists: list) -> tuple[np.ndarray, np.ndarray]:
-    """All values in a row, and each list's length."""
-    return (np.concatenate([np.empty(0, np.int64), *map(np.asarray, lists)]).astype(np.int64),
-            np.array([len(x) for x in lists], dtype=np.int64))
+def _lengths(lists: list) -> np.ndarray:
+    return np.fromiter(map(len, lists), np.int64, len(lists))
+
+
+def _restores(ids: list[list[int]], side: Side, want: list[bytes]) -> np.ndarray:
+    """For each list of ids, whether their bytes are those it should stand for."""
+    texts = [b"".join(map(side.token_bytes.__getitem__, found)) for found in ids]
+    return np.fromiter(map(eq, texts, want), bool, len(want))
 
 
 def _texts(ids: np.ndarray, ends: np.ndarray, names: pa.Array) -> pa.Array:
@@ -111,7 +117,7 @@ class Aligner:
     """Aligns texts part by part and remembers the parts it has seen."""
 
     def __init__(self, a: Side, b: Side):
-        self.a, self.b, self.seen = a, b, PartNumbers()
+        self.a, self.b, self.seen = a, b, PartNumbers(8 << 20)
         self.same = same_bytes(a, b)
         self.size_a, self.size_b = (np.array([len(t) for t in s.token_bytes]) for s in (a, b))
         self.names = pa.array(map(str, range(max(len(self.size_a), len(self.size_b)))))
@@ -135,22 +141,23 @@ class Aligner:
     def _learn(self, parts: list[str]) -> None:
         found_a, found_b = self.a.encode(parts), self.b.encode(parts)
         want = [b" " + part.encode() if part else b"" for part in parts]
-        good = np.array([b"".join(map(self.a.token_bytes.__getitem__, x)) == w
-                         and b"".join(map(self.b.token_bytes.__getitem__, y)) == w
-                         for x, y, w in zip(found_a, found_b, want)], dtype=bool)
-        ids_a, n_a = _flat([x if ok else [] for x, ok in zip(found_a, good)])
-        ids_b, n_b = _flat([y if ok else [] for y, ok in zip(found_b, good)])
+        good = _restores(found_a, self.a, want) & _restores(found_b, self.b, want)
+        for i in np.flatnonzero(~good):
+            found_a[i], found_b[i], want[i] = [], [], b""
+        n_a, n_b = _lengths(found_a), _lengths(found_b)
+        ids_a, ids_b = (np.fromiter(chain.from_iterable(x), np.int64) for x in (found_a, found_b))
         ends_a, ends_b = np.cumsum(self.size_a[ids_a]), np.cumsum(self.size_b[ids_b])
         # A part's last tokens end together, so no group or link reaches into the next part.
-        part_ends = np.cumsum([len(w) if ok else 0 for w, ok in zip(want, good)])
-        cuts = np.intersect1d(ends_a, ends_b)
+        part_ends = np.cumsum(_lengths(want))
+        spans = np.sort(np.concatenate([ends_a, ends_b]), kind="stable")
+        again = np.diff(spans, prepend=0) == 0  # no token is empty, so both sides end here
+        cuts, spans = spans[again], spans[~again]
         stop_a, stop_b = (np.searchsorted(ends, cuts, "right") for ends in (ends_a, ends_b))
         groups = pc.binary_join_element_wise(_texts(ids_a, stop_a, self.names),
                                              _texts(ids_b, stop_b, self.names), "|")
         group_ends = np.searchsorted(cuts, part_ends, "right")
         by_part = pa.ListArray.from_arrays(np.concatenate([[0], group_ends]).astype(np.int32), groups)
         # Between two neighbouring token ends, one token of each side overlap: a link.
-        spans = np.union1d(ends_a, ends_b)
         link_a, link_b = (ids[np.searchsorted(ends, spans)] for ids, ends in
                           ((ids_a, ends_a), (ids_b, ends_b)))
         self.facts = np.concatenate([self.facts, np.stack(
@@ -218,9 +225,9 @@ def _blocks(a, b):
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            texts = pc.fill_null(batch.column("text"), "")
+            texts = batch.column("text")
             for run in byte_slices(texts, BLOCK_BYTES):
-                found = aligner(a.value, b.value).block(texts.slice(*run))
+                found = aligner(a.value, b.value).block(pc.fill_null(texts.slice(*run), ""))
                 same = np.flatnonzero(found["same"])
                 n_a, n_b, n_groups = (_row(pa.array(x)) for x in found["totals"].T)
                 columns = {
