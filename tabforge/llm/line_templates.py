@@ -32,28 +32,27 @@ def _tokens_in(text: Column) -> Column:
     return F.octet_length(text) - F.octet_length(rest) + 1
 
 
-def _lines(docs: DataFrame, min_tokens: int) -> DataFrame:
-    """Every line with its variable fields marked, its leaf and its own hash."""
+def _lines(docs: DataFrame) -> DataFrame:
+    """Every line that isn't blank, with its variable fields marked, its leaf and its hash."""
     split = docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
                         F.posexplode(F.split("text", "\n")).alias("position", "line"))
     marked = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace(
         "line", "[^ 0-9]*+[0-9][^ ]*+", FIELD)).otherwise(F.col("line"))
-    return (split.withColumn("line", marked).withColumn("n", _tokens_in(F.col("line")))
-            .where(F.col("n") >= min_tokens)
+    return (split.where(F.col("line").rlike(r"\S"))
+            .withColumn("line", marked).withColumn("n", _tokens_in(F.col("line")))
             .withColumn("leaf", F.xxhash64("n", F.substring_index("line", " ", LEADING_TOKENS)))
             .withColumn("line_hash", F.xxhash64("line")))
 
 
-def recurring_lines(docs: DataFrame, min_docs: int = 3, min_tokens: int = 3,
-                    similarity: float = 0.7) -> DataFrame:
+def recurring_lines(docs: DataFrame, min_docs: int = 3, similarity: float = 0.7) -> DataFrame:
     """Lines whose template occurs in at least ``min_docs`` documents, but for those in the
-    first of these: (doc_id, text_hash, position, n), n being the line's tokens."""
-    spots = _stored(_lines(docs, min_tokens).drop("line"), "lines")
+    first of these: (doc_id, text_hash, position)."""
+    spots = _stored(_lines(docs).drop("line"), "lines")
     leaves = (spots.groupBy("leaf").agg(F.count_distinct("doc_id").alias("leaf_docs"))
               .where(F.col("leaf_docs") >= min_docs))
     # Each different line of a leaf once, with the number of documents that have it.
     lines = _stored(
-        join_bounded(_lines(docs, min_tokens), _stored(leaves, "leaves"), ["leaf"])
+        join_bounded(_lines(docs), _stored(leaves, "leaves"), ["leaf"])
         .groupBy("leaf", "line_hash", "leaf_docs", "n")
         .agg(F.count_distinct("doc_id").alias("docs"), F.first("line").alias("line")), "leaf-lines")
     tokens = lines.select("leaf", "line_hash", "leaf_docs", "docs",
@@ -76,31 +75,44 @@ def recurring_lines(docs: DataFrame, min_docs: int = 3, min_tokens: int = 3,
                  .agg(F.count_distinct("doc_id").alias("docs"), F.min("doc_id").alias("first"))
                  .where(F.col("docs") >= min_docs).select("template", "first"))
     return (join_bounded(found, recurring, ["template"]).where("doc_id != first")
-            .select("doc_id", "text_hash", "position", "n"))
+            .select("doc_id", "text_hash", "position"))
 
 
-def drop_recurring_lines(docs: DataFrame, min_docs: int = 3, min_tokens: int = 3,
-                         similarity: float = 0.7, copy_share: float = 0.75) -> DataFrame:
-    """``docs`` without the lines that recur across documents; every document stays.
+def with_own_lines(docs: DataFrame, name: str, min_docs: int = 3,
+                   similarity: float = 0.7) -> DataFrame:
+    """``docs`` and a column ``name``: the text without the lines that recur across documents.
 
     A template that occurs in at least ``min_docs`` documents is dropped from all but the
-    one with the smallest doc_id. Lines of fewer than ``min_tokens`` tokens always stay. A
-    document of which more than ``copy_share`` would go is a copy of others rather than a
-    page with boilerplate; it stays whole, for removal as a document. A null or empty text
-    stays as it is, rows with a null doc_id stay whole, repeated rows are treated alike,
-    other columns pass through, and ``n_chars``, if there, is the new text's length.
+    one with the smallest doc_id, however short the line and however much of a text goes.
+    Blank lines are layout and stay. A null or empty text stays as it is, rows with a null
+    doc_id stay whole and repeated rows are treated alike.
     """
-    gone = (recurring_lines(docs, min_docs, min_tokens, similarity)
-            .groupBy("doc_id", "text_hash")
-            .agg(F.collect_set("position").alias("gone"), F.sum("n").alias("gone_tokens")))
-    whole = docs.select(F.struct("*").alias("row"), "doc_id",
-                        F.xxhash64("text").alias("text_hash"))
+    gone = (recurring_lines(docs, min_docs, similarity)
+            .groupBy("doc_id", "text_hash").agg(F.collect_set("position").alias("gone")))
+    # The join lies between splitting and choosing, so a text is split once, not per line.
+    whole = docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("row"), "doc_id",
+                        F.xxhash64("text").alias("text_hash"), F.split("text", "\n").alias("lines"))
     joined = whole.join(gone, ["doc_id", "text_hash"], "left")
-    old = F.col("row.text")
-    kept = F.array_join(F.filter(F.split(old, "\n"),
-                                 lambda line, i: ~F.array_contains("gone", i)), "\n")
-    changed = F.coalesce(F.col("gone_tokens") <= copy_share * _tokens_in(old), F.lit(False))
-    new = {"text": kept, "n_chars": F.length(kept).cast("long")}
-    return joined.select(*[
-        F.when(changed, new[c]).otherwise(F.col("row")[c]).alias(c) if c in new
-        else F.col("row")[c].alias(c) for c in docs.columns])
+    places = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
+    own = F.transform(places, lambda i: F.get("lines", i))
+    old = F.array_join("lines", "\n")
+    return joined.select(
+        *[old.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns],
+        F.when(F.col("gone").isNull(), old).otherwise(F.array_join(own, "\n")).alias(name))
+
+
+def replace_text(docs: DataFrame, text: Column, *others: str) -> DataFrame:
+    """``docs`` with another text, its length in ``n_chars`` if there, and without ``others``."""
+    new = {"text": text, "n_chars": F.length(text).cast("long")}
+    return docs.select(*[new.get(c, F.col(f"`{c}`")).alias(c) for c in docs.columns
+                         if c not in others])
+
+
+def drop_recurring_lines(docs: DataFrame, min_docs: int = 3, similarity: float = 0.7) -> DataFrame:
+    """``docs`` without the lines that recur across documents, as ``with_own_lines`` tells.
+
+    Every document stays, also one that has no other lines. Other columns pass through, but
+    ``n_chars``, if there, is the new text's length.
+    """
+    marked = with_own_lines(docs, "_own", min_docs, similarity)
+    return replace_text(marked, F.col("_own"), "_own")

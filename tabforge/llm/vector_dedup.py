@@ -1,9 +1,13 @@
 """Near-duplicate vectors: learned binary codes, multi-index Hamming tables, exact rerank.
 
 Iterative quantisation learns, on a bounded sample, the rotation under which the signs of
-centred vectors lose least. Each vector's signs are its code. The code is cut into bytes
+unit vectors lose least. Each vector's signs are its code. The code is cut into bytes
 and every byte is a table of its own, so two codes that differ in fewer bits than there
 are tables share at least one byte. Vectors that share one are compared by their cosine.
+
+Signs are taken around the origin, as cosines are, and not around the sample's mean: copies
+would draw that into their midst and part their codes. Rotations are added until nearly all
+partners at the very limit of the cosine, made for the sample's vectors, share a byte.
 """
 
 from __future__ import annotations
@@ -21,8 +25,6 @@ from tabforge.llm.components import connected_components
 from tabforge.llm.vectors import usable_vectors
 from tabforge.session import cut_lineage, ship_package
 
-BITS_PER_TABLE = 8
-
 
 def learn_rotation(sample: np.ndarray, rounds: int = 50, seed: int = 7) -> np.ndarray:
     """Square rotation that brings the signs of the rows of ``sample`` closest to the rows."""
@@ -36,6 +38,26 @@ def learn_rotation(sample: np.ndarray, rounds: int = 50, seed: int = 7) -> np.nd
     return axes @ turn
 
 
+def learn_rotations(sample: np.ndarray, min_cosine: float, min_recall: float,
+                    most: int = 16) -> list[np.ndarray]:
+    """As many rotations as it takes to find ``min_recall`` of all partners at the limit."""
+    rng = np.random.default_rng(11)
+    aside = rng.normal(size=sample.shape)
+    aside -= (aside * sample).sum(1, keepdims=True) * sample
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-300)
+    partner = min_cosine * sample + np.sqrt(1 - min_cosine ** 2) * aside
+    found, rotations = np.zeros(len(sample), dtype=bool), []
+    while len(rotations) < most and (not rotations or found.mean() < min_recall):
+        rotations.append(learn_rotation(sample, seed=7 + len(rotations)))
+        found |= (codes(sample, rotations[-1:]) == codes(partner, rotations[-1:])).any(1)
+    return rotations
+
+
+def codes(units: np.ndarray, rotations: list[np.ndarray]) -> np.ndarray:
+    """A row of bytes per vector: the signs of its components after each rotation."""
+    return np.concatenate([np.packbits(units @ turn >= 0, axis=1) for turn in rotations], axis=1)
+
+
 def _links(min_cosine: float):
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -60,7 +82,8 @@ def _links(min_cosine: float):
 
 
 def near_duplicate_vectors(table: DataFrame, min_cosine: float = 0.93,
-                           sample_rows: int = 10_000, tile_rows: int = 1024) -> DataFrame:
+                           sample_rows: int = 10_000, tile_rows: int = 1024,
+                           min_recall: float = 0.97) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every vector of ``table``.
 
     Vectors with equal labels link at a cosine of at least ``min_cosine``. ``n_links``
@@ -68,8 +91,9 @@ def near_duplicate_vectors(table: DataFrame, min_cosine: float = 0.93,
     links and ``kept`` says whether that is the vector itself. A vector that is null, zero,
     has null or non-finite components, no label or another length than most links with
     nothing. A repeated vec_id gives one row and counts with the smallest of its vectors.
-    The rotation is learned on the ``sample_rows`` vectors with the smallest hashed ids;
-    every vector is indexed.
+    Rotations are learned on the ``sample_rows`` vectors with the smallest hashed ids, as many
+    as it takes to find ``min_recall`` of the partners at the cosine's limit; closer partners
+    are found more surely, and every vector is indexed.
     """
     spark = table.sparkSession
     ship_package(spark)
@@ -90,13 +114,11 @@ def near_duplicate_vectors(table: DataFrame, min_cosine: float = 0.93,
     nodes = nodes.where(F.size("unit") == sizes["n"])
     sample = np.array([r["unit"] for r in nodes.orderBy(F.xxhash64("id")).limit(sample_rows)
                        .select("unit").collect()])
-    centre = sample.mean(0)
-    rotation = learn_rotation(sample - centre)
+    rotations = learn_rotations(sample, min_cosine, min_recall)
 
     @F.pandas_udf("array<int>")
     def code(units: pd.Series) -> pd.Series:
-        signs = (np.stack(units) - centre) @ rotation >= 0
-        return pd.Series(list(np.packbits(signs, axis=1).astype(np.int32)))
+        return pd.Series(list(codes(np.stack(units), rotations).astype(np.int32)))
 
     coded = nodes.select("label", "id", "copies", "unit", code("unit").alias("code"))
     dealt = coded.select("*", F.posexplode("code").alias("table", "key"))

@@ -123,15 +123,35 @@ def test_recurring_lines_go_and_the_rest_stays(spark):
     rows += [(5, own[5], "s"), (6, None, "s"), (7, "", "s"), (8, footer[0], "s")]
     got = {r.doc_id: r for r in drop_recurring_lines(documents(spark, rows)).collect()}
     assert got[0].text == rows[0][1]  # the first document keeps its line
-    assert all(got[i].text == f"{own[i]}\nok" for i in range(1, 5))
-    assert [got[i].text for i in (5, 6, 7, 8)] == [own[5], None, "", footer[0]]
+    assert all(got[i].text == own[i] for i in range(1, 5))
+    assert [got[i].text for i in (5, 6, 7, 8)] == [own[5], None, "", ""]
     assert got[1].n_chars == len(got[1].text) and got[1].gone == "own"
 
 
-def test_copies_stay_whole_for_document_deduplication(spark):
-    text = "\n".join(prose(random.Random(i), 12) for i in range(5))
-    rows = [(i, text, "s") for i in range(6)]
-    assert {r.text for r in drop_recurring_lines(documents(spark, rows)).collect()} == {text}
+def test_recurring_lines_go_whatever_their_share(spark):
+    rng = random.Random(9)
+    # Made-up pages with one line of their own and the same long and short footer lines.
+    footer = ["about this site", "", "contact us by mail or by phone", "home", "12"]
+    rows = [(i, "\n".join([prose(rng, 4), *footer]), "s") for i in range(6)]
+    rows += [(i, "\n".join(footer), "s") for i in (7, 8)] + [(None, rows[1][1], "s")]
+    got = {r.doc_id: r.text for r in drop_recurring_lines(documents(spark, rows)).collect()}
+    assert got[0] == rows[0][1] and got[None] == rows[1][1]
+    assert all(got[i] == rows[i][1].split("\n")[0] + "\n" for i in range(1, 6))
+    assert got[7] == got[8] == ""
+
+
+def test_recurring_lines_match_brute_force(spark):
+    rng = random.Random(11)
+    shared = [prose(rng, n) for n in (1, 2, 5, 9, 30)]  # no digits, so templates are the lines
+    texts = {i: [rng.choice(shared) if rng.random() < 0.3 else prose(rng, rng.randint(1, 12))
+                 for _ in range(rng.randint(1, 30))] for i in range(40)}
+    has = {line: sorted(i for i, lines in texts.items() if line in lines)
+           for lines in texts.values() for line in lines}
+    want = {i: "\n".join(x for x in lines if len(has[x]) < 3 or has[x][0] == i)
+            for i, lines in texts.items()}
+    rows = [(i, "\n".join(lines), "s") for i, lines in texts.items()]
+    got = {r.doc_id: r.text for r in drop_recurring_lines(documents(spark, rows)).collect()}
+    assert got == want
 
 
 def test_quality_on_held_out_documents(spark):

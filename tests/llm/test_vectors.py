@@ -56,6 +56,34 @@ def test_near_duplicate_vectors(spark, rows):
         assert got == want
 
 
+def near_copies(rng, base, n, cosine):
+    """Partners of ``base`` at just this cosine."""
+    aside = rng.normal(size=(n, len(base)))
+    aside -= np.outer(aside @ base, base) / (base @ base)
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    return cosine * base / np.linalg.norm(base) + np.sqrt(1 - cosine ** 2) * aside
+
+
+@pytest.mark.parametrize("case", ["alone", "dominant", "at the limit"])
+def test_links_are_found_however_copies_lie(spark, case):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(2 if case == "alone" else 400, 64))
+    if case == "alone":
+        x[1] = near_copies(rng, x[0], 1, 0.95)
+    elif case == "dominant":  # nine in ten vectors belong to one group
+        x[:360] = near_copies(rng, x[0], 360, 0.97)
+    else:
+        for i in range(200):
+            x[i] = near_copies(rng, x[200 + i], 1, 0.9301)
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    want = (unit @ unit.T >= 0.93).sum(1) - 1
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)],
+                                  "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: r.n_links for r in near_duplicate_vectors(table).collect()}
+    assert all(got[i] <= n for i, n in enumerate(want))
+    assert want.sum() and sum(got.values()) >= 0.9 * want.sum()
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert top_matches(none, "vec_id % 10 = 0").count() == 0
