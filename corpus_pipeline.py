@@ -8,8 +8,9 @@ so that a stage never repeats the work of an earlier one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tabforge.llm.line_templates import drop_recurring_lines
+from tabforge.llm.line_templates import replace_text, with_own_lines
 from tabforge.llm.mixing import mix_documents
 from tabforge.llm.pieces import encode_documents
 from tabforge.llm.quality import drop_low_quality
@@ -24,8 +25,14 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop lines that recur across documents from their texts."""
-    return drop_recurring_lines(docs)
+    """Drop lines that recur across documents from their texts.
+
+    A text without any other line is a copy of other documents. It stays whole, so that the
+    next stage finds it and removes it as a document.
+    """
+    marked = with_own_lines(docs, "_own")
+    copy = ~F.col("_own").rlike(r"\S")
+    return replace_text(marked, F.when(copy, F.col("text")).otherwise(F.col("_own")), "_own")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
