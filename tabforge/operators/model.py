@@ -112,8 +112,8 @@ def score(model: FittedModel | PipelineModel, df: DataFrame, inputs: list[str] |
     return out.select(*cols)
 
 
-def save_model(model: FittedModel, path: str) -> str:
-    """Store the fitted pipeline and its declared inputs under ``path``."""
+def save_model(model: FittedModel, path: str, **facts) -> str:
+    """Store the fitted pipeline, its declared inputs and other ``facts`` under ``path``."""
     model.pipeline.write().overwrite().save(f"{path}/pipeline")
     spark = SparkSession.getActiveSession()
     meta = {"inputs": model.spec.inputs, "key": model.spec.key, "label": model.spec.label,
@@ -122,7 +122,7 @@ def save_model(model: FittedModel, path: str) -> str:
             "numeric_state": {c: [st.fill_value, st.centre, st.scale]
                               for c, st in model.state.numeric.items()},
             "vocabulary": {c: [[cat.token, cat.text] for cat in cats]
-                           for c, cats in model.state.vocabulary.items()}}
+                           for c, cats in model.state.vocabulary.items()}} | facts
     spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1) \
         .write.mode("overwrite").text(f"{path}/meta")
     return path

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabforge.session import fresh_folder
 
+VERSIONS = "tabforge.versions"
+
 
 def database_setup(spark: SparkSession, name: str, location: str | None = None) -> str:
     """Create database ``name`` if absent, at a fresh shared location, and make it current."""
@@ -18,14 +23,32 @@ def database_setup(spark: SparkSession, name: str, location: str | None = None)
 
 def table_overwrite(df: DataFrame, qualified_name: str, fmt: str = "parquet",
                     partition_by: list[str] | None = None) -> str:
-    """Create a managed table or replace its contents and schema."""
-    writer = df.write.format(fmt).mode("overwrite").option("overwriteSchema", "true")
+    """Create a table or replace its contents and schema.
+
+    The rows go into a folder of their own, and then the table is pointed to it. Earlier
+    versions stay in their folders, so results that were read from the table before stay
+    readable, and ``df`` may itself read the table. ``table_versions`` lists them.
+    """
+    spark = df.sparkSession
+    folder = fresh_folder(spark, "tables")
+    df.write.format(fmt).partitionBy(*(partition_by or [])).save(folder)
+    earlier = (table_versions(spark, qualified_name)
+               if spark.catalog.tableExists(qualified_name.replace("`", "")) else [])
+    spark.sql(f"DROP TABLE IF EXISTS {qualified_name}")
+    versions = json.dumps([*earlier, folder])
+    spark.sql(f"CREATE TABLE {qualified_name} USING {fmt} LOCATION '{folder}' "
+              f"TBLPROPERTIES ('{VERSIONS}' = '{versions}')")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(qualified_name)
+        spark.sql(f"MSCK REPAIR TABLE {qualified_name}")
     return qualified_name
 
 
+def table_versions(spark: SparkSession, qualified_name: str) -> list[str]:
+    """Folders of all versions of a table, the current one last."""
+    rows = spark.sql(f"SHOW TBLPROPERTIES {qualified_name}").where(F.col("key") == VERSIONS).collect()
+    return json.loads(rows[0]["value"]) if rows else []
+
+
 def table_scan(spark: SparkSession, qualified_name: str) -> DataFrame:
     return spark.read.table(qualified_name)
 
