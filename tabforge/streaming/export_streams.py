@@ -16,11 +16,13 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabforge.plans import passengers as P
 from tabforge.plans.exports import typed_columns
+from tabforge.sources import csv_lines as L
+from tabforge.sources.text_lines import numbered_lines
 from tabforge.streaming.manifest_streams import run_batches
 from tabforge.session import path_exists
 
@@ -44,9 +46,13 @@ def export_file_stream(spark: SparkSession, landing: str, kind: str,
               .option("pathGlobFilter", f"*-{kind}.csv"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.csv(landing).withColumn("file_name", name_below(landing, "_metadata.file_path"))
+
+
+def name_below(landing: str, path: str) -> Column:
+    """A file's path relative to the landing folder."""
     root = re.escape(landing.rstrip("/").removeprefix("file:"))
-    relative = F.regexp_extract(F.col("_metadata.file_path"), f"^(?:file:)?{root}/(.*)$", 1)
-    return reader.csv(landing).withColumn("file_name", relative)
+    return F.regexp_extract(F.col(path), f"^(?:file:/*(?=/))?{root}/(.*)$", 1)
 
 
 def prepared_batch(batch: DataFrame, kind: str) -> DataFrame:
@@ -92,3 +98,31 @@ def prepared_table(spark: SparkSession, base: str, kind: str) -> DataFrame | Non
     """The stored prepared rows of one kind (without the batch folder column)."""
     path = f"{base}/prepared_{kind}"
     return spark.read.parquet(path).drop("batch_id") if path_exists(spark, path) else None
+
+
+def quarantine_export_lines(spark: SparkSession, landing: str, base: str,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Add the malformed lines of all files that arrived in ``landing`` since the last run to
+    the quarantine table below ``base``; return the table.
+
+    A malformed line has another number of fields than its file's header. It is stored with its
+    file, its number and its full text, so that it can be found and mended. Files must land
+    whole. A batch that is repeated after a stop replaces its own rows, so no line is lost or
+    stored twice.
+    """
+    reader = (spark.readStream.option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv")
+              .option("lineSep", "\n"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = reader.text(landing).select("value", "_metadata")
+    table = f"{base}/quarantined_lines"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        lines = numbered_lines(batch).withColumn("file_name", name_below(landing, "file")).drop("file")
+        (L.malformed(L.classify_lines(lines)).write.mode("overwrite")
+         .parquet(f"{table}/batch_id={batch_id}"))
+
+    run_batches(stream, write, f"{base}/checkpoint_quarantine", "quarantine_export_lines")
+    columns = "file_name string, line_no int, line string, n_fields int, expected_fields int"
+    return (spark.read.schema(columns).parquet(table).drop("batch_id") if path_exists(spark, table)
+            else spark.createDataFrame([], columns))
