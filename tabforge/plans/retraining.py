@@ -1,4 +1,5 @@
-"""Judging the survival model on records that came after its training, year by year.
+"""Judging the survival model on records that it wasn't trained on: later ones, and those of
+other sailings.
 
 Every year a challenger is fitted on all earlier records. It replaces the production model
 if it does better on the new year. What was decided is stored after each round, so a later
@@ -8,15 +9,19 @@ session goes on where the last one stopped.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabforge.operators import metrics as M
 from tabforge.operators import model as MD
 from tabforge.operators.tracking import new_run_id
 from tabforge.plans import passengers as P
+from tabforge.plans.features import DATABASE, qualified
 from tabforge.plans.survival_model import labelled_features, model_spec, scoring_features
 from tabforge.session import cut_lineage, fresh_folder, path_exists
+from tabforge.sources.tables import database_setup, table_overwrite, table_scan
 
 FIRST_YEAR = 2020
 CUT_OFF = datetime(2023, 1, 1)
@@ -24,6 +29,7 @@ PRODUCTION, ARCHIVED = "production", "archived"
 ROUND = ("year int, n_train bigint, n_eval bigint, challenger_f1 double, production_f1 double, "
          "promoted boolean, production_year int")
 VERSION = "version int, run_id string"
+HELD_OUT, FOLD_METRICS = "held_out_predictions", "held_out_metrics"
 
 
 def f1_score(scored: DataFrame) -> tuple[int, float]:
@@ -116,3 +122,41 @@ def model_drift_by_voyage(spark: SparkSession, folder: str, cut_off: datetime =
     return per.select("voyage_id", "records", "observed_survivors", "predicted_survivors",
                       observed.alias("observed_rate"), "predicted_rate",
                       (F.col("predicted_rate") - observed).alias("drift"))
+
+
+def cross_validated(labelled: DataFrame, folds: int) -> DataFrame:
+    """(PassengerId, voyage_id, fold, Survived, probability) for every labelled feature row.
+
+    A fold holds the sailings whose id leaves the same rest when divided by ``folds``. Its model
+    is fitted on all other folds. A fold without others to learn from gets null probabilities.
+    """
+    rows = cut_lineage(labelled.withColumn("fold", F.pmod("voyage_id", F.lit(folds)).cast("int")))
+    present = sorted(r["fold"] for r in rows.select("fold").distinct().collect())
+    columns, parts = [P.KEY, "voyage_id", "fold", P.LABEL], []
+    for fold in present:
+        own = rows.where(F.col("fold") == fold)
+        if len(present) == 1:
+            parts.append(own.select(*columns, F.lit(None).cast("double").alias("probability")))
+        else:
+            model = MD.fit_model(rows.where(F.col("fold") != fold), model_spec())
+            parts.append(MD.score(model, own, with_probability=True).select(*columns, "probability"))
+    return reduce(DataFrame.unionByName, parts) if parts else rows.select(
+        *columns, F.lit(None).cast("double").alias("probability"))
+
+
+def fold_metrics(predictions: DataFrame) -> DataFrame:
+    """Classification metrics per fold, and over all records with a null fold."""
+    per_fold = M.evaluate(predictions, P.LABEL, "probability", ["fold"])
+    whole = M.evaluate(predictions, P.LABEL, "probability")
+    return per_fold.unionByName(whole.withColumn("fold", F.lit(None).cast("int")))
+
+
+def cross_validate_by_voyage(spark: SparkSession, folder: str, folds: int = 5,
+                             database: str = DATABASE) -> DataFrame:
+    """Store a prediction for every labelled record by a model that saw none of its sailing, and
+    the metrics of these predictions; return the predictions."""
+    database_setup(spark, database)
+    found = table_scan(spark, table_overwrite(cross_validated(labelled_features(spark, folder), folds),
+                                              qualified(HELD_OUT, database)))
+    table_overwrite(fold_metrics(found), qualified(FOLD_METRICS, database))
+    return found

@@ -9,22 +9,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tabforge.operators import model as MD
 from tabforge.plans import passengers as P
-from tabforge.plans.features import (DATABASE, SCORE_FEATURES, qualified,
-                                     store_feature_tables)
+from tabforge.plans.features import DATABASE, qualified
 from tabforge.plans.survival_model import stored_model
 from tabforge.session import fresh_folder, path_exists, read_table
-from tabforge.sources.tables import database_setup, publish_view, table_scan, write_partitions
+from tabforge.sources.merged_table import merge_rows, merged_rows
+from tabforge.sources.tables import database_setup, publish_view, write_partitions
 
 PREDICTIONS_VIEW = "survival_predictions"
 SCORE_COLUMNS = ["PassengerId", "PassengerClass", "Name", "Sex", "Age", "Fare", "Cabin",
                  "Embarked", "Title", "HasCabin", "FamilySize", "voyage_id", "recorded_at"]
 PREDICTIONS = "PassengerId bigint, voyage_id bigint, recorded_at timestamp_ntz, prediction double"
-MERGED_AT = "merged_at"
-MERGED_FIELD = T.StructField(MERGED_AT, T.TimestampType())
 
 
 def score_features(pipeline, inputs: list[str], features: DataFrame,
@@ -41,10 +38,8 @@ def score_manifest_batch(spark: SparkSession, folder: str,
     Uses the model that training stored, or the registered model with the given ``stage``.
     """
     pipeline, inputs, _ = stored_model(spark, folder, stage)
-    train = read_table(spark, folder, "manifest_train")
-    score = read_table(spark, folder, "manifest_score")
-    _, score_table = store_feature_tables(train, score)
-    scored = score_features(pipeline, inputs, table_scan(spark, score_table), SCORE_COLUMNS)
+    features = P.add_features(read_table(spark, folder, "manifest_score"), "score")
+    scored = score_features(pipeline, inputs, features, SCORE_COLUMNS)
     return publish_view(scored, PREDICTIONS_VIEW)
 
 
@@ -100,26 +95,6 @@ def lookup(store: DataFrame, requested: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- incremental jobs
 
-def merge_batch(rows: DataFrame, table: str) -> None:
-    """Merge a batch into the stored table below ``table``, which need not exist yet.
-
-    The rows are appended, so a merge costs what its batch costs; ``merged_rows`` resolves
-    them. Spark shows a batch whole or, after a stop, not at all, and merging one again
-    changes no result.
-    """
-    rows.withColumn(MERGED_AT, F.current_timestamp()).write.mode("append").parquet(table)
-
-
-def merged_rows(spark: SparkSession, table: str, schema: T.StructType, key: str,
-                order_col: str) -> DataFrame:
-    """The merged table: for each key the row with the latest ``order_col``, and of equally
-    late rows the one merged last."""
-    stored = spark.read.schema(T.StructType([*schema, MERGED_FIELD])).parquet(table)
-    order = F.struct(order_col, MERGED_AT, F.xxhash64(*schema.names))
-    return (stored.groupBy(key).agg(F.max_by(F.struct(*schema.names), order).alias("row"))
-            .select("row.*"))
-
-
 def upsert_manifest_records(spark: SparkSession, folder: str,
                             table: str | None = None) -> DataFrame:
     """Merge the labelled records into a stored table keyed by PassengerId.
@@ -129,8 +104,8 @@ def upsert_manifest_records(spark: SparkSession, folder: str,
     """
     train = read_table(spark, folder, "manifest_train")
     table = table or fresh_folder(spark, "merged-records")
-    merge_batch(train, table)
-    return merged_rows(spark, table, train.schema, P.KEY, "recorded_at")
+    merge_rows(train, table, P.KEY, "recorded_at")
+    return merged_rows(spark, table, train.schema)
 
 
 def incremental_score_new_records(spark: SparkSession, folder: str,

@@ -32,17 +32,29 @@ def table_overwrite(df: DataFrame, qualified_name: str, fmt: str = "parquet",
     spark = df.sparkSession
     folder = fresh_folder(spark, "tables")
     df.write.format(fmt).partitionBy(*(partition_by or [])).save(folder)
+    return _switch_table(spark, qualified_name, folder, fmt)
+
+
+def _switch_table(spark: SparkSession, qualified_name: str, folder: str, fmt: str) -> str:
+    """Make the rows in ``folder`` the table's current version."""
     earlier = (table_versions(spark, qualified_name)
                if spark.catalog.tableExists(qualified_name.replace("`", "")) else [])
-    spark.sql(f"DROP TABLE IF EXISTS {qualified_name}")
     versions = json.dumps([*earlier, folder])
+    spark.sql(f"DROP TABLE IF EXISTS {qualified_name}")
     spark.sql(f"CREATE TABLE {qualified_name} USING {fmt} LOCATION '{folder}' "
               f"TBLPROPERTIES ('{VERSIONS}' = '{versions}')")
-    if partition_by:
+    if spark.sql(f"SHOW CREATE TABLE {qualified_name}").first()[0].find("PARTITIONED BY") >= 0:
         spark.sql(f"MSCK REPAIR TABLE {qualified_name}")
     return qualified_name
 
 
+def restore_version(spark: SparkSession, qualified_name: str, folder: str, fmt: str = "parquet") -> str:
+    """Make an earlier version, one of ``table_versions``, current again; it becomes the last."""
+    if folder not in table_versions(spark, qualified_name):
+        raise ValueError(f"{folder} holds no version of {qualified_name}")
+    return _switch_table(spark, qualified_name, folder, fmt)
+
+
 def table_versions(spark: SparkSession, qualified_name: str) -> list[str]:
     """Folders of all versions of a table, the current one last."""
     rows = spark.sql(f"SHOW TBLPROPERTIES {qualified_name}").where(F.col("key") == VERSIONS).collect()

@@ -1,7 +1,9 @@
 """Publishing clean records, and tables whose earlier versions stay readable."""
 
+from tabforge.operators.table_diff import table_diff
 from tabforge.plans.clean_manifest import publish_records
-from tabforge.sources.tables import database_setup, table_overwrite, table_scan, table_versions
+from tabforge.sources.tables import (database_setup, restore_version, table_overwrite, table_scan,
+                                     table_versions)
 
 SCHEMA = ("source string, PassengerId long, Survived int, Pclass int, Sex string, Age double, Fare double, "
           "SibSp int, Parch int, Embarked string, voyage_id long")
@@ -39,3 +41,19 @@ def test_earlier_versions_stay_readable(spark):
     assert parts.where("odd = 1").count() == 2 and second.count() == 5
     versions = table_versions(spark, name)
     assert len(versions) == 3 and spark.read.parquet(versions[0]).count() == 5
+    assert table_scan(spark, restore_version(spark, name, versions[0])).count() == 5
+    assert table_versions(spark, name) == [*versions, versions[0]]
+
+
+def test_differences_between_versions(spark):
+    schema = "id long, name string, size double"
+    old = spark.createDataFrame([(1, "a", 1.0), (2, "", None), (3, "c", 3.0), (4, "d", 4.0)], schema)
+    new = spark.createDataFrame([(1, "A ", 1.5), (2, None, None), (4, "d", 4.0), (5, None, None)], schema)
+    want = {(1, "changed", "name", "a", "A "), (1, "changed", "size", "1.0", "1.5"),
+            (2, "changed", "name", "", None), (3, "removed", None, None, None),
+            (5, "added", None, None, None)}
+    assert {tuple(r) for r in table_diff(old, new, "id").collect()} == want
+    swapped = {"added": "removed", "removed": "added", "changed": "changed"}
+    assert {tuple(r) for r in table_diff(new, old, "id").collect()} == {
+        (i, swapped[change], column, b, a) for i, change, column, a, b in want}
+    assert table_diff(old, old, "id").count() == 0

@@ -66,3 +66,17 @@ def test_drift_counts_every_later_record(spark, small, tmp_path):
         assert row.predicted_survivors == sum(chance[r.PassengerId] > 0.5 for r in own)
         assert abs(row.predicted_rate - rate) < 1e-9
         assert abs(row.drift - (rate - row.observed_survivors / len(own))) < 1e-9
+
+
+def test_a_sailings_own_labels_change_no_prediction_in_its_fold(spark, small):
+    labelled = labelled_features(spark, small).where("voyage_id % 5 in (0, 2)")
+    first = R.cross_validated(labelled, 5)
+    other = labelled.withColumn("Survived", F.when(F.col("voyage_id") % 5 == 0, 1 - F.col("Survived"))
+                                .otherwise(F.col("Survived")))
+    again = {r.PassengerId: r.probability for r in R.cross_validated(other, 5).collect()}
+    rows = first.collect()
+    assert len(rows) == labelled.count() and {r.fold for r in rows} == {0, 2}
+    assert all(r.fold == r.voyage_id % 5 for r in rows)
+    assert all(abs(again[r.PassengerId] - r.probability) < 1e-9 for r in rows if r.fold == 0)
+    metrics = {r.fold: r.n_rows for r in R.fold_metrics(first).collect()}
+    assert metrics == {0: sum(r.fold == 0 for r in rows), 2: sum(r.fold == 2 for r in rows), None: len(rows)}

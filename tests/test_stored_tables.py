@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from tabforge.plans import manifest_reports as MR
 from tabforge.plans import scoring as SC
 from tabforge.session import fresh_folder, read_table
+from tabforge.sources.merged_table import current_buckets, merge_rows, merged_rows
 
 
 def _day(n, hour=0):
@@ -18,18 +19,33 @@ def test_merging_survives_stops_repeats_and_other_cuts(spark):
     by_day = F.to_date("at")
 
     def merged(table):
-        found = SC.merged_rows(spark, table, rows.schema, "k", "at").collect()
+        found = merged_rows(spark, table, rows.schema).collect()
         return sorted((r.k, r.v) for r in found)
 
     whole, daily = fresh_folder(spark, "merge"), fresh_folder(spark, "merge")
-    SC.merge_batch(rows, whole)
-    SC.merge_batch(rows.where(by_day == "2024-01-01"), daily)
+    merge_rows(rows, whole, "k", "at")
+    merge_rows(rows.where(by_day == "2024-01-01"), daily, "k", "at")
     assert merged(daily) == [(1, "old"), (2, "late")]  # as after a stop
     for _ in range(2):
-        SC.merge_batch(rows.where(by_day == "2024-01-03"), daily)
+        merge_rows(rows.where(by_day == "2024-01-03"), daily, "k", "at")
         assert merged(daily) == merged(whole) == [(1, "new"), (2, "late"), (3, "three")]
 
 
+def test_a_merge_rewrites_only_the_buckets_it_touches(spark):
+    table, schema = fresh_folder(spark, "merge"), "k long, v string, at long"
+    merge_rows(spark.createDataFrame([(k, "old", 1) for k in range(200)], schema), table, "k", "at", 16)
+    before, first = current_buckets(spark, table), merged_rows(spark, table, schema)
+    batch = spark.createDataFrame([(7, "new", 1), (8, "stale", 0), (900, "new", 5)], schema)
+    for _ in range(2):
+        merge_rows(batch, table, "k", "at")
+        after = current_buckets(spark, table)
+        assert 1 <= sum(before[b] != after[b] for b in before) <= 3
+        stored = {r.k: r.v for r in spark.read.schema(schema).parquet(*after.values()).collect()}
+        assert len(stored) == merged_rows(spark, table, schema).count() == 201
+        assert (stored[7], stored[8], stored[900]) == ("new", "old", "new")
+    assert first.count() == 200 and first.where("v != 'old'").count() == 0  # still readable
+
+
 def test_stored_manifest_keeps_one_row_per_record(spark, small):
     train = read_table(spark, small, "manifest_train")
     got = SC.upsert_manifest_records(spark, small)
