@@ -12,6 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -363,14 +364,15 @@ def register_and_promote_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def save_and_reload_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Predictions of the in-memory model and of the same model loaded back from storage."""
-    trial = best_trial(run_trials(spark, folder, DEFAULT_CANDIDATES))
-    path = tracking.model_path(spark, trial.run_id)
-    pipeline, inputs = MD.load_model(spark, path)
+    """Predictions of the model that training stored, and of the same model after it was stored
+    once more under a run id of its own and loaded in a new session."""
+    pipeline, inputs, _ = stored_model(spark, folder)
+    path = f"{tracking.model_path(spark, tracking.new_run_id())}/pipeline"
+    pipeline.write().session(spark).save(path)
+    again = PipelineModel.read().session(spark.newSession()).load(path)
     score = scoring_features(spark, folder)
-    before = MD.score(trial.model, score).select(P.KEY, F.col("prediction").alias("prediction_before"))
-    after = MD.score(pipeline, score, inputs).select(
-        P.KEY, F.col("prediction").alias("prediction_after"))
+    before = MD.score(pipeline, score, inputs).select(P.KEY, F.col("prediction").alias("prediction_before"))
+    after = MD.score(again, score, inputs).select(P.KEY, F.col("prediction").alias("prediction_after"))
     return before.join(after, P.KEY)
 
 
