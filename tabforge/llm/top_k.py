@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from tabforge.llm.vectors import usable_vectors
 from tabforge.session import cut_lineage, ship_package
 
-READ_SHARES = (0.1, 0.4, 1.0)
+# Bounds are checked once these shares of the lists are read. With vectors that spread evenly
+# over all directions they exclude few candidates before most of the lists are read.
+READ_SHARES = (0.9, 1.0)
 SETTLED = 8  # score the candidates once no more than this many times k can qualify
 RESULT = "query_id long, vec_id long, score long"
 

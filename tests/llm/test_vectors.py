@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from tabforge.llm import top_k
 from tabforge.llm.top_k import top_matches
 from tabforge.llm.vector_dedup import near_duplicate_vectors
 
@@ -39,6 +40,18 @@ def test_top_matches(spark, rows):
         assert {tuple(r) for r in top_matches(table, "vec_id % 10 = 0", **sizes).collect()} == want
 
 
+def test_most_queries_settle_before_all_lists_are_read(monkeypatch):
+    rng = np.random.default_rng(5)
+    x = np.floor(1024 * rng.normal(size=(4000, 64)) / 8).astype(int)
+    ids = np.arange(len(x))
+    monkeypatch.setattr(top_k, "READ_SHARES", (0.9,))  # so only settled queries have an answer
+    found = top_k.best_of_block(x, ids, x[:100], ids[:100], 10)
+    assert len(found) >= 80
+    for query, rows, scores in found:
+        best = np.sort(np.delete(x @ x[query], query))[-10:]
+        assert np.array_equal(np.sort(scores)[-10:], best) and len(rows) < 100
+
+
 def test_near_duplicate_vectors(spark, rows):
     label = {r[0]: r[2] for r in rows}
     unit = {i: v / np.linalg.norm(v) for i, v in usable(rows).items()
