@@ -3,20 +3,21 @@
 Confusion counts, accuracy, precision, recall, F1 and log loss are one grouped
 aggregation. ROC AUC and curve points need, for every distinct score, the number of
 positives and negatives scoring below it. Those running totals are computed without a
-global window: scores are aggregated, cut into fixed score buckets, bucket totals
-(a small table) give each bucket's offset, and the running sum inside a bucket is a
-window partitioned by bucket.
+global window: scores are aggregated and stored once, then summed up by ranges of about
+equal numbers of scores (``running_totals``), also when nearly all lie close to 0 or 1.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabforge.operators.running_totals import totals_below
+from tabforge.session import cut_lineage
+
 EPS = 1e-15
-SCORE_BUCKETS = 65536
 
 
 def _safe_div(num, den):
@@ -28,25 +29,11 @@ def score_counts(df: DataFrame, label: str, score: str, groups: Sequence[str] =
     """Per group and distinct score: pos, neg, and the positives/negatives scoring below."""
     g = list(groups)
     is_pos = (F.col(label) == F.lit(positive)).cast("long")
-    counted = df.groupBy(*g, F.col(score).alias("score")).agg(
-        F.sum(is_pos).alias("pos"), F.sum(1 - is_pos).alias("neg"))
-    bucket = F.least(F.greatest(F.floor(F.col("score") * SCORE_BUCKETS), F.lit(0)),
-                     F.lit(SCORE_BUCKETS - 1)).cast("int")
-    counted = counted.withColumn("bucket", bucket)
-    totals = counted.groupBy(*g, "bucket").agg(F.sum("pos").alias("bpos"),
-                                                F.sum("neg").alias("bneg"))
-    prior = Window.partitionBy(*g).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*g, "bucket",
-                            F.coalesce(F.sum("bpos").over(prior), F.lit(0)).alias("opos"),
-                            F.coalesce(F.sum("bneg").over(prior), F.lit(0)).alias("oneg"))
-    within = Window.partitionBy(*g, "bucket").orderBy("score").rowsBetween(
-        Window.unboundedPreceding, -1)
-    return (counted.join(offsets, [*g, "bucket"])
-            .select(*g, "score", "pos", "neg",
-                    (F.col("opos") + F.coalesce(F.sum("pos").over(within), F.lit(0)))
-                    .alias("pos_below"),
-                    (F.col("oneg") + F.coalesce(F.sum("neg").over(within), F.lit(0)))
-                    .alias("neg_below")))
+    counted = cut_lineage(df.groupBy(*g, F.col(score).cast("double").alias("score")).agg(
+        F.sum(is_pos).alias("pos"), F.sum(1 - is_pos).alias("neg")))
+    return totals_below(counted, "score", ["pos", "neg"], g).select(
+        *g, "score", "pos", "neg", F.col("below_pos").alias("pos_below"),
+        F.col("below_neg").alias("neg_below"))
 
 
 def roc_auc(df: DataFrame, label: str, score: str, groups: Sequence[str] = ()) -> DataFrame:
@@ -98,7 +85,7 @@ def _totals(sc: DataFrame) -> tuple[int, int]:
 
 def roc_curve(df: DataFrame, label: str, score: str) -> DataFrame:
     """One point per distinct score t (predict positive when score >= t) plus the origin."""
-    sc = score_counts(df, label, score).cache()
+    sc = score_counts(df, label, score)
     n_pos, n_neg = _totals(sc)
     pts = sc.select(F.col("score").alias("threshold"),
                     (F.lit(n_pos) - F.col("pos_below")).alias("tp"),
@@ -111,7 +98,7 @@ def roc_curve(df: DataFrame, label: str, score: str) -> DataFrame:
 
 def precision_recall_curve(df: DataFrame, label: str, score: str) -> DataFrame:
     """Precision and recall of predicting positive when score >= t, per distinct t."""
-    sc = score_counts(df, label, score).cache()
+    sc = score_counts(df, label, score)
     n_pos, n_neg = _totals(sc)
     pts = sc.select(F.col("score").alias("threshold"),
                     (F.lit(n_pos) - F.col("pos_below")).alias("tp"),

@@ -4,6 +4,7 @@ import random
 from pyspark.sql import functions as F
 
 from tabforge.operators import metrics as M
+from tabforge.operators.running_totals import totals_below
 from tabforge.operators.sampling import sample_rows, split_dataset, split_sizes
 
 
@@ -77,3 +78,19 @@ def test_roc_curve_points(spark):
         assert pts[t] == (sum(1 for y, p in rows if y == 1 and p >= t),
                           sum(1 for y, p in rows if y == 0 and p >= t))
     assert pts[None] == (0, 0)
+
+
+def test_auc_is_exact_when_scores_crowd_at_the_ends(spark):
+    rng = random.Random(11)
+    rows = [(rng.random() < 0.4, abs(rng.choice([0, 1]) - rng.random() * 10 ** -rng.randint(6, 12)))
+            for _ in range(3000)]
+    rows = [(int(y), s) for y, s in rows] + [(1, 0.5), (0, 0.5)]
+    df = spark.createDataFrame(rows, "y int, s double")
+    pos, neg = [s for y, s in rows if y], [s for y, s in rows if not y]
+    wins = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg)
+    assert math.isclose(M.roc_auc(df, "y", "s").first()[0], wins / len(pos) / len(neg), rel_tol=1e-12)
+    ranges = totals_below(df.groupBy("s").count(), "s", ["count"], ranges=7).orderBy("s").collect()
+    below, previous = 0, None
+    for r in ranges:
+        assert (r.below_count, r.previous) == (below, previous)
+        below, previous = below + r["count"], r.s
