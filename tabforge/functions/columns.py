@@ -143,9 +143,9 @@ def fill_missing(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
     return df.withColumns(exprs) if exprs else df
 
 
-def pack_struct(df: DataFrame, name: str = "row") -> DataFrame:
-    """Pack all columns of each row into one struct column."""
-    return df.select(F.struct(*df.columns).alias(name))
+def pack_struct(df: DataFrame, name: str = "row", beside: tuple[str, ...] = ()) -> DataFrame:
+    """Pack all columns of each row into one struct column, but for those kept ``beside`` it."""
+    return df.select(*beside, F.struct(*[c for c in df.columns if c not in beside]).alias(name))
 
 
 def value_text(col: str | Column, data_type: T.DataType) -> Column:
