@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tabforge.operators import newton
 from tabforge.operators.preprocess import (
-    FEATURES, ModelSpec, PreprocessState, fit_preprocess_state, fit_preprocessing, vector_layout)
+    FEATURES, ModelSpec, PreprocessState, fit_preprocessing, vector_layout)
 
 LABEL = "__label"
 PROBABILITY = "__probability"
@@ -51,49 +51,44 @@ def check_inputs(df: DataFrame, inputs: list[str]) -> None:
         raise ValueError(f"model input column {missing[0]!r} is missing from the input")
 
 
-def logistic_regression(features: DataFrame, spec: ModelSpec,
-                        n_features: int) -> LogisticRegressionModel:
-    """MLlib's model with the exact minimiser's coefficients."""
+def logistic_regressions(features: DataFrame, specs: list[ModelSpec],
+                         n_features: int) -> list[LogisticRegressionModel]:
+    """MLlib's models with the exact minimisers' coefficients, one per parameter set."""
     rows = newton.sparse_rows(features, FEATURES, LABEL)
-    weights, intercept = newton.fit(rows, n_features, spec.reg_c, spec.l1_ratio)
     spark = features.sparkSession
-    name = "org.apache.spark.ml.classification.LogisticRegressionModel"
-    fitted = getattr(spark._jvm, name)(f"LogisticRegression_{uuid.uuid4().hex[:12]}",
-                                       _py2java(spark.sparkContext, Vectors.dense(weights)),
-                                       intercept)
-    return (LogisticRegressionModel(fitted).setFeaturesCol(FEATURES).setPredictionCol(PREDICTION)
-            .setProbabilityCol(PROBABILITY).setRawPredictionCol(RAW))
+    java_model = getattr(spark._jvm, "org.apache.spark.ml.classification.LogisticRegressionModel")
+    return [LogisticRegressionModel(java_model(f"LogisticRegression_{uuid.uuid4().hex[:12]}",
+                                               _py2java(spark.sparkContext, Vectors.dense(weights)), intercept))
+            .setFeaturesCol(FEATURES).setPredictionCol(PREDICTION)
+            .setProbabilityCol(PROBABILITY).setRawPredictionCol(RAW)
+            for weights, intercept in newton.fit(rows, n_features, [(s.reg_c, s.l1_ratio) for s in specs])]
 
 
-def fit_model(train: DataFrame, spec: ModelSpec, state: PreprocessState | None = None,
-              features: DataFrame | None = None) -> FittedModel:
-    """Fit preprocessing and classifier on ``train`` only; return them as one pipeline.
+def fit_models(train: DataFrame, specs: list[ModelSpec]) -> list[FittedModel]:
+    """Fit preprocessing and classifiers on ``train`` only; return each as one pipeline.
 
-    Only the declared inputs (plus key and label) are read, so extra columns never
-    change the fit. ``state``/``features`` let several fits share one preprocessing.
+    ``specs`` differ in the classifier's parameters alone. They share the preprocessing and every
+    pass over the rows. Only the declared inputs (plus key and label) are read, so extra columns
+    never change the fit.
     """
+    spec = specs[0]
     check_inputs(train, spec.inputs)
     rows = train.select(spec.key, spec.label, *spec.inputs)
-    prep, state = fit_preprocessing(rows, spec, state)
-    own = features is None
-    if own:
-        features = (prep.transform(rows)
-                    .select(FEATURES, F.col(spec.label).cast("double").alias(LABEL))
-                    .persist())
-    n_train = features.count()
-    n_features = len(vector_layout(spec, state))
-    lr_model = logistic_regression(features, spec, n_features)
-    if own:
+    prep, state = fit_preprocessing(rows, spec)
+    features = (prep.transform(rows)
+                .select(FEATURES, F.col(spec.label).cast("double").alias(LABEL)).persist())
+    try:
+        n_train = features.count()
+        fitted = logistic_regressions(features, specs, len(vector_layout(spec, state)))
+    finally:
         features.unpersist()
-    pipeline = PipelineModel(stages=list(prep.stages) + [lr_model])
-    return FittedModel(pipeline, spec, state, n_train)
+    return [FittedModel(PipelineModel(stages=[*prep.stages, classifier]), own, state, n_train)
+            for own, classifier in zip(specs, fitted)]
 
 
-def training_features(train: DataFrame, spec: ModelSpec, state: PreprocessState) -> DataFrame:
-    """Assembled training vectors and labels, for fitting several classifiers on them."""
-    rows = train.select(spec.key, spec.label, *spec.inputs)
-    prep, _ = fit_preprocessing(rows, spec, state)
-    return prep.transform(rows).select(FEATURES, F.col(spec.label).cast("double").alias(LABEL))
+def fit_model(train: DataFrame, spec: ModelSpec) -> FittedModel:
+    """One model, see ``fit_models``."""
+    return fit_models(train, [spec])[0]
 
 
 def score(model: FittedModel | PipelineModel, df: DataFrame, inputs: list[str] | None = None,
@@ -112,6 +107,20 @@ def score(model: FittedModel | PipelineModel, df: DataFrame, inputs: list[str] |
     return out.select(*cols)
 
 
+def score_all(models: list[FittedModel], df: DataFrame, keep: list[str]) -> DataFrame:
+    """The columns ``keep`` of each row with ``model`` (from 0) and ``probability``, for all of
+    ``models`` from one ``fit_models``, in one pass."""
+    out = PipelineModel(stages=models[0].pipeline.stages[:-1]).transform(df)
+    found = []
+    for i, model in enumerate(models):
+        own = (model.classifier.copy().setProbabilityCol(f"{PROBABILITY}{i}")
+               .setRawPredictionCol(f"{RAW}{i}").setPredictionCol(f"__{PREDICTION}{i}"))
+        out = own.transform(out)
+        found.append(F.struct(F.lit(i).alias("model"),
+                              vector_to_array(f"{PROBABILITY}{i}")[1].alias("probability")))
+    return out.select(*keep, F.inline(F.array(*found)))
+
+
 def save_model(model: FittedModel, path: str, **facts) -> str:
     """Store the fitted pipeline, its declared inputs and other ``facts`` under ``path``."""
     model.pipeline.write().overwrite().save(f"{path}/pipeline")

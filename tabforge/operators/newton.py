@@ -7,7 +7,7 @@ step. What reaches the driver depends on the features, not on the number of rows
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +27,9 @@ def sparse_rows(df: DataFrame, features: str, label: str) -> DataFrame:
                      F.col(label).alias("label"))
 
 
-def _sums(w: np.ndarray):
-    size = len(w)
+def _sums(points: list[np.ndarray]):
+    """Sums of loss, gradient and curvature at each of ``points``, in one pass."""
+    size = len(points[0])
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -37,25 +38,28 @@ def _sums(w: np.ndarray):
             place = batch.column("places").flatten().to_numpy()
             value = batch.column("weights").flatten().to_numpy()
             y = batch.column("label").to_numpy()
-            z = np.bincount(row, value * w[place], len(n)) + w[-1]
-            p = 1 / (1 + np.exp(-z))
-            loss = np.logaddexp(0, z) - y * z
-            # The last feature is the intercept: 1 in every row.
-            codes, parts = [np.array([LOSS])], [np.array([loss.sum()])]
+            # Rows of equal width make up dense blocks. The last feature is the intercept: 1 in
+            # every row. Gradients are coded after all pairs.
+            codes, blocks = [np.array([LOSS])], []
             for width in np.unique(n):
                 own = np.flatnonzero(n == width)
                 at = np.flatnonzero(n[row] == width)
                 i = np.column_stack([place[at].reshape(len(own), width),
                                      np.full(len(own), size - 1)])
                 x = np.column_stack([value[at].reshape(len(own), width), np.ones(len(own))])
-                codes.append((size * size + i).ravel())  # gradient, after all pairs
-                parts.append((x * (p - y)[own, None]).ravel())
-                codes.append((i[:, :, None] * size + i[:, None, :]).ravel())
-                curve = (p * (1 - p))[own, None, None]
-                parts.append((x[:, :, None] * x[:, None, :] * curve).ravel())
+                codes += [(size * size + i).ravel(), (i[:, :, None] * size + i[:, None, :]).ravel()]
+                blocks.append((own, x, x[:, :, None] * x[:, None, :]))
             code, slot = np.unique(np.concatenate(codes), return_inverse=True)
-            yield pa.record_batch([code.astype(np.int64), np.bincount(slot, np.concatenate(parts))],
-                                  names=["code", "part"])
+            for k, w in enumerate(points):
+                z = np.bincount(row, value * w[place], len(n)) + w[-1]
+                p = 1 / (1 + np.exp(-z))
+                parts = [np.array([(np.logaddexp(0, z) - y * z).sum()])]
+                for own, x, pairs in blocks:
+                    parts += [(x * (p - y)[own, None]).ravel(),
+                              (pairs * (p * (1 - p))[own, None, None]).ravel()]
+                yield pa.record_batch(
+                    [np.full(len(code), k, np.int32), code.astype(np.int64),
+                     np.bincount(slot, np.concatenate(parts))], names=["point", "code", "part"])
     return sums
 
 
@@ -78,25 +82,24 @@ def _solve(i: np.ndarray, j: np.ndarray, h: np.ndarray, ridge: np.ndarray,
     return x
 
 
-def fit(rows: DataFrame, n_features: int, c: float, l1_ratio: float,
-        max_steps: int = 100, tolerance: float = 1e-8) -> tuple[np.ndarray, float]:
-    """Weights and intercept that minimise ``c * sum(log loss) + (1 - r)/2 * |w|^2 + r * |w|_1``.
+class _Descent:
+    """The way of one fit to its minimum: where it is (``w``) and whether it has settled."""
 
-    ``rows`` comes from ``sparse_rows``. Raises an error if the steps don't settle.
-    """
-    ship_package(rows.sparkSession)
-    size = n_features + 1
-    penalised = np.arange(size) < n_features
-    w, last, lowest = np.zeros(size), None, np.inf
-    for _ in range(max_steps):
-        sums = (rows.mapInArrow(_sums(w), "code long, part double").groupBy("code")
-                .agg(F.sum("part").alias("part")).toPandas().sort_values("code"))
-        code, part = sums["code"].to_numpy(), sums["part"].to_numpy() * c
+    def __init__(self, size: int, c: float, l1_ratio: float, tolerance: float):
+        self.c, self.l1_ratio, self.tolerance = c, l1_ratio, tolerance
+        self.penalised = np.arange(size) < size - 1
+        self.w, self.last, self.lowest = np.zeros(size), None, np.inf
+        self.settled = False
+
+    def step(self, code: np.ndarray, part: np.ndarray) -> None:
+        """Go on from ``w``, given the sums there."""
+        w, size, penalised, l1_ratio = self.w, len(self.w), self.penalised, self.l1_ratio
+        part = part * self.c
         own = w * penalised
         total = part[0] + (1 - l1_ratio) / 2 * own @ own + l1_ratio * np.abs(own).sum()
-        if total > lowest * (1 + 1e-12) + 1e-12:
-            w = (w + last) / 2  # the step went too far
-            continue
+        if total > self.lowest * (1 + 1e-12) + 1e-12:
+            self.w = (w + self.last) / 2  # the step went too far
+            return
         pair = (code >= 0) & (code < size * size)
         slope = np.zeros(size)
         slope[code[code >= size * size] - size * size] = part[code >= size * size]
@@ -109,8 +112,29 @@ def fit(rows: DataFrame, n_features: int, c: float, l1_ratio: float,
         step = _solve(i[both], j[both], part[pair][both],
                       np.where(free, (1 - l1_ratio) * penalised, 1.0),
                       np.where(free, slope + l1_ratio * side, 0.0))
-        last, lowest, moved = w, total, w - step
-        w = np.where(penalised & (moved * side < 0), 0.0, moved)
-        if np.all(np.abs(w - last) <= tolerance * (1 + np.abs(w))):
-            return w[:-1], float(w[-1])
+        self.last, self.lowest, moved = w, total, w - step
+        self.w = np.where(penalised & (moved * side < 0), 0.0, moved)
+        self.settled = bool(np.all(np.abs(self.w - w) <= self.tolerance * (1 + np.abs(self.w))))
+
+
+def fit(rows: DataFrame, n_features: int, candidates: Sequence[tuple[float, float]],
+        max_steps: int = 100, tolerance: float = 1e-8) -> list[tuple[np.ndarray, float]]:
+    """For each (c, r) of ``candidates``, the weights and intercept that minimise
+    ``c * sum(log loss) + (1 - r)/2 * |w|^2 + r * |w|_1``.
+
+    ``rows`` comes from ``sparse_rows``. All candidates share each pass over them. Raises an
+    error if the steps don't settle.
+    """
+    ship_package(rows.sparkSession)
+    ways = [_Descent(n_features + 1, c, l1_ratio, tolerance) for c, l1_ratio in candidates]
+    for _ in range(max_steps):
+        moving = [way for way in ways if not way.settled]
+        if not moving:
+            return [(way.w[:-1], float(way.w[-1])) for way in ways]
+        sums = (rows.mapInArrow(_sums([way.w for way in moving]), "point int, code long, part double")
+                .groupBy("point", "code").agg(F.sum("part").alias("part")).toPandas()
+                .sort_values(["point", "code"]))
+        for k, way in enumerate(moving):
+            own = sums[sums["point"] == k]
+            way.step(own["code"].to_numpy(), own["part"].to_numpy())
     raise RuntimeError(f"the logistic regression didn't settle in {max_steps} steps")

@@ -8,7 +8,6 @@ logistic regression, and metrics are grouped aggregations. Only model-sized stat
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.functions import vector_to_array
@@ -199,11 +198,6 @@ class Trial:
         return next(m[name] for m in self.metrics if m["split"] == split)
 
 
-def evaluate_splits(model: MD.FittedModel, split_rows: DataFrame) -> DataFrame:
-    scored = with_probability(model, split_rows.select(P.KEY, P.LABEL, "split", *model.spec.inputs))
-    return M.evaluate(scored, P.LABEL, "probability", ["split"])
-
-
 def run_trials(spark: SparkSession, folder: str, candidates: list[tuple[float, float]],
                log: bool = True) -> list[Trial]:
     """Trials on the distinct labelled records of ``folder``'s training manifest."""
@@ -221,46 +215,30 @@ def data_version(spark: SparkSession, folder: str) -> str:
 
 
 def run_trials_on(spark: SparkSession, labelled: DataFrame, source: str,
-                  candidates: list[tuple[float, float]], log: bool = True,
-                  parallelism: int = 4) -> list[Trial]:
+                  candidates: list[tuple[float, float]], log: bool = True) -> list[Trial]:
     """Fit one model per (C, l1_ratio) on the train split and evaluate every split.
 
-    The split and the preprocessing are computed once and shared by all trials, since
-    only the classifier's parameters vary; the assembled training vectors are persisted
-    for the optimiser's passes and released afterwards. Up to ``parallelism`` fits run
-    at once, each followed by its evaluation: each optimiser pass is a small job, so
-    concurrent fits keep the cluster busy. Trials are numbered, logged and compared
+    All trials share the split, the preprocessing and every pass of fitting and evaluating, so
+    more candidates don't read the data more often. Trials are numbered, logged and compared
     in candidate order.
     """
-    # The split rows feed every trial's fit and evaluation: store them once in the
-    # shared checkpoint folder, so a lost executor costs a re-read, not a recompute.
+    # Stored in the shared checkpoint folder, so a lost executor costs a re-read, not a recompute.
     split = cut_lineage(split_rows(labelled))
     train = split.where(F.col("split") == "train")
-    base = model_spec()
-    state = PP.fit_preprocess_state(train, base)
-    features = MD.training_features(train, base, state).persist()
-    example = train.select(*base.inputs).limit(1).collect()
+    models = MD.fit_models(train, [model_spec(*candidate) for candidate in candidates])
+    inputs = models[0].spec.inputs
+    found = M.evaluate(MD.score_all(models, split.select(P.LABEL, "split", *inputs), [P.LABEL, "split"]),
+                       P.LABEL, "probability", ["model", "split"]).collect()
+    example = train.select(*inputs).limit(1).collect()
     trials = []
-
-    def fit_and_evaluate(candidate: tuple[float, float]) -> tuple[MD.FittedModel, list[dict]]:
-        model = MD.fit_model(train, model_spec(*candidate), state, features)
-        return model, [r.asDict() for r in evaluate_splits(model, split).collect()]
-
-    try:
-        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(candidates)))) as pool:
-            fitted = list(pool.map(fit_and_evaluate, candidates))
-        for i, ((reg_c, l1_ratio), (model, rows)) in enumerate(zip(candidates, fitted), start=1):
-            run_id = tracking.new_run_id()
-            trial = Trial(i, reg_c, l1_ratio, model, rows, run_id)
-            if log:
-                MD.save_model(model, tracking.model_path(spark, run_id))
-                tracking.log_run(spark, run_id, EXPERIMENT, source, i,
-                                 {"C": reg_c, "l1_ratio": l1_ratio},
-                                 _metric_rows(spark, trial),
-                                 example[0].asDict() if example else None)
-            trials.append(trial)
-    finally:
-        features.unpersist()
+    for i, ((reg_c, l1_ratio), model) in enumerate(zip(candidates, models), start=1):
+        run_id = tracking.new_run_id()
+        trial = Trial(i, reg_c, l1_ratio, model, [r.asDict() for r in found if r["model"] == i - 1], run_id)
+        if log:
+            MD.save_model(model, tracking.model_path(spark, run_id))
+            tracking.log_run(spark, run_id, EXPERIMENT, source, i, {"C": reg_c, "l1_ratio": l1_ratio},
+                             _metric_rows(spark, trial), example[0].asDict() if example else None)
+        trials.append(trial)
     return trials
 
 

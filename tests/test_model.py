@@ -1,4 +1,5 @@
 import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tabforge.operators import model as MD
@@ -77,7 +78,8 @@ def test_fit_is_exact_on_the_whole_manifest(spark, small):
     rows = SM.labelled_features(spark, small)
     spec = SM.model_spec()
     model = MD.fit_model(rows, spec)
-    vectors = MD.training_features(rows, spec, model.state).collect()
+    prepared = PipelineModel(stages=model.pipeline.stages[:-1]).transform(rows)
+    vectors = prepared.select(PP.FEATURES, spec.label).collect()
     X = np.array([r[0].toArray() for r in vectors])
     w = _newton(X, np.array([r[1] for r in vectors]), spec.reg_c)
     got = np.append(model.classifier.coefficients.toArray(), model.classifier.intercept)
@@ -96,7 +98,11 @@ def test_l1_term_meets_its_optimality_conditions(spark):
         12, np.flatnonzero(x), x[x != 0]), float(t)) for i, (x, t) in enumerate(zip(X, y))],
         ["f", "y"])
     r, c = 0.9, 0.2
-    w, b = newton.fit(newton.sparse_rows(df, "f", "y"), 12, c, r)
+    # Candidates that are fitted together don't influence each other.
+    (alone,), (_, together) = (newton.fit(newton.sparse_rows(df, "f", "y"), 12, some)
+                               for some in ([(c, r)], [(5.0, 0.0), (c, r)]))
+    w, b = together
+    assert np.allclose(w, alone[0], atol=1e-9) and np.isclose(b, alone[1], atol=1e-9)
     error = 1 / (1 + np.exp(-X @ w - b)) - y
     slope = c * X.T @ error + (1 - r) * w
     assert abs(error.sum()) < 1e-6 and 0 < (w == 0).sum() < 12
@@ -119,3 +125,28 @@ def test_scoring_uses_what_training_stored(spark, small):
     by_stage = SC.score_manifest_batch(spark, small, "production").select("PassengerId", "prediction")
     direct = MD.score(pipeline, SM.scoring_features(spark, small, distinct=False), inputs)
     assert by_stage.exceptAll(direct.select("PassengerId", "prediction")).count() == 0
+
+
+def test_trials_have_the_metrics_of_their_own_models(spark, small):
+    from tabforge.operators import metrics as M
+    from tabforge.plans import survival_model as SM
+
+    rows = SM.labelled_features(spark, small)
+    trials = SM.run_trials_on(spark, rows, "test", SM.TUNING_CANDIDATES, log=False)
+    split = SM.split_rows(rows)
+    for t, (c, ratio) in zip(trials, SM.TUNING_CANDIDATES):
+        alone = MD.fit_model(split.where("split = 'train'"), SM.model_spec(c, ratio))
+        assert np.allclose(t.model.classifier.coefficients.toArray(),
+                           alone.classifier.coefficients.toArray(), rtol=1e-6, atol=1e-9)
+        scored = MD.score(alone, split.where("split = 'validation'"), with_probability=True)
+        want = M.evaluate(scored, "Survived", "probability").first()
+        assert np.isclose(t.metric("validation", "f1"), want.f1)
+        assert np.isclose(t.metric("validation", "roc_auc"), want.roc_auc)
+
+
+def test_equal_trials_leave_the_first_in_front():
+    from tabforge.plans import survival_model as SM
+
+    trials = [SM.Trial(i, 1.0, 0.0, None, [{"split": "validation", "f1": f1}], "")
+              for i, f1 in enumerate([0.5, 0.7, 0.7], start=1)]
+    assert SM.best_trial(trials).trial == 2
