@@ -1,8 +1,8 @@
 """Training, evaluating, tuning and storing the survival classifier.
 
 Everything row-level stays in DataFrames: the split is a seeded hash rank, the
-preprocessing is fitted by a few aggregations, the classifier is MLlib's distributed
-logistic regression, and metrics are grouped aggregations. Only model-sized state
+preprocessing is fitted by a few aggregations, the logistic regression by a few more passes,
+and metrics are grouped aggregations. Only model-sized state
 (means, vocabularies, coefficients, metric rows) reaches the driver.
 """
 
