@@ -69,3 +69,25 @@ def test_alignment_equals_brute_force(spark, monkeypatch, block_bytes):
 def test_no_documents(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert align_documents(none, A, B).count() == 0
+
+
+def test_workers_give_back_memory_after_each_block(monkeypatch):
+    released = []
+
+    class Pool:
+        def release_unused(self):
+            released.append(True)
+
+    class Task:
+        get = staticmethod(lambda: Task)
+        partitionId = staticmethod(lambda: 0)
+
+    class Shared:
+        def __init__(self, path):
+            self.value = open(path, "rb").read()
+
+    monkeypatch.setattr(token_alignment, "TaskContext", Task)
+    monkeypatch.setattr(token_alignment, "BLOCK_BYTES", 8)
+    monkeypatch.setattr(token_alignment.pa, "default_memory_pool", Pool)
+    batch = token_alignment.pa.record_batch({"doc_id": [1, 2, 3], "text": ["one text", "two text", "a third"]})
+    assert len(list(token_alignment._blocks(Shared(A), Shared(B))(iter([batch])))) == len(released) == 3
