@@ -19,8 +19,9 @@ from tabforge.operators import model as MD
 from tabforge.operators.tracking import new_run_id
 from tabforge.plans import passengers as P
 from tabforge.plans.features import DATABASE, qualified
-from tabforge.plans.survival_model import labelled_features, model_spec, scoring_features
-from tabforge.session import cut_lineage, fresh_folder, path_exists
+from tabforge.plans.survival_model import (labelled_features, model_spec, scoring_features,
+                                           training_columns)
+from tabforge.session import fresh_folder, path_exists, store_rows
 from tabforge.sources.tables import database_setup, table_overwrite, table_scan
 
 FIRST_YEAR = 2020
@@ -89,7 +90,8 @@ def retrain_and_promote_yearly(spark: SparkSession, folder: str, state: str | No
     scores the scoring manifest; its predictions are stored under ``state`` with its version.
     """
     state = state or fresh_folder(spark, "retraining")
-    labelled = cut_lineage(labelled_features(spark, folder).withColumn("year", F.year("recorded_at")))
+    labelled = store_rows(training_columns(
+        labelled_features(spark, folder).withColumn("year", F.year("recorded_at")), "year"))
     years = [r["year"] for r in labelled.select("year").distinct().orderBy("year").collect()]
     done = {r["year"] for r in rounds(spark, state).select("year").collect()}
     waiting = [y for y in years if y >= FIRST_YEAR and y > years[0] and y not in done]
@@ -109,7 +111,7 @@ def model_drift_by_voyage(spark: SparkSession, folder: str, cut_off: datetime =
                           model_folder: str | None = None) -> DataFrame:
     """Per sailing, predicted and observed survival of the labelled records entered from
     ``cut_off`` on, by a model fitted on the earlier ones and stored with its cut-off."""
-    labelled = cut_lineage(labelled_features(spark, folder))
+    labelled = store_rows(training_columns(labelled_features(spark, folder), "voyage_id", "recorded_at"))
     early = F.col("recorded_at") < F.lit(cut_off).cast("timestamp_ntz")
     model = MD.fit_model(labelled.where(early), model_spec())
     MD.save_model(model, model_folder or fresh_folder(spark, "models"), cut_off=cut_off.isoformat())
@@ -130,7 +132,8 @@ def cross_validated(labelled: DataFrame, folds: int) -> DataFrame:
     A fold holds the sailings whose id leaves the same rest when divided by ``folds``. Its model
     is fitted on all other folds. A fold without others to learn from gets null probabilities.
     """
-    rows = cut_lineage(labelled.withColumn("fold", F.pmod("voyage_id", F.lit(folds)).cast("int")))
+    fold_of = F.pmod("voyage_id", F.lit(folds)).cast("int")
+    rows = store_rows(training_columns(labelled.withColumn("fold", fold_of), "voyage_id", "fold"))
     present = sorted(r["fold"] for r in rows.select("fold").distinct().collect())
     columns, parts = [P.KEY, "voyage_id", "fold", P.LABEL], []
     for fold in present:

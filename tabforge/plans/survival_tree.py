@@ -19,8 +19,7 @@ from tabforge.plans import passengers as P
 from tabforge.plans.explanations import training_modes
 from tabforge.plans.features import DATABASE, qualified
 from tabforge.plans.survival_model import (METRIC_NAMES, SPLIT_PREFIX, background_sample, data_version,
-                                           labelled_features, model_spec, scoring_features, split_rows)
-from tabforge.session import cut_lineage
+                                           model_spec, scoring_features, split_labelled)
 from tabforge.sources.tables import database_setup, table_overwrite
 
 EXPERIMENT = "survival-tree"
@@ -64,7 +63,7 @@ def train_tree_model(spark: SparkSession, folder: str, depths: tuple[int, ...] =
     The best of these is stored under its run id. As stored, it scores the scoring manifest and
     has its predictions for a sample explained; both become tables of ``database``.
     """
-    split = cut_lineage(split_rows(labelled_features(spark, folder)))
+    split = split_labelled(spark, folder)
     source = data_version(spark, folder)
     # Splits don't depend on what follows below them, so a deep tree holds all shallower ones.
     judged = fit_on(split.where(F.col("split") == "train"), max(depths))
