@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow as pa
 
+from tabforge.operators import newton
 from tabforge.operators.newton import LOSS, _sums
 
 
@@ -33,3 +34,28 @@ def test_a_task_gives_each_sum_once():
     assert np.allclose(pairs.reshape(size, size), bend)
     assert np.allclose(slopes, x.T @ (p - y))
     assert np.allclose(part[code == LOSS], (np.logaddexp(0, z) - y * z).sum())
+
+
+def test_many_rows_need_few_passes(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(6000, 3))
+    y = (rng.random(6000) < 1 / (1 + np.exp(-2 * x[:, 0] + x[:, 1]))).astype(float)
+    rows = spark.createDataFrame([([0, 1, 2], a.tolist(), float(b)) for a, b in zip(x, y)],
+                                 "places array<int>, weights array<double>, label double").persist()
+    passes, descend = [], newton._descend
+
+    def counted(rows, ways, max_steps):
+        step = newton._Descent.step
+        monkeypatch.setattr(newton._Descent, "step", lambda *a: (passes.append(size), step(*a)))
+        size = rows.count()
+        descend(rows, ways, max_steps)
+        monkeypatch.setattr(newton._Descent, "step", step)
+
+    exact, = newton.fit(rows, 3, [(1.0, 0.0)])
+    monkeypatch.setattr(newton, "START_ROWS", 1000)
+    monkeypatch.setattr(newton, "_descend", counted)
+    (w, b), = newton.fit(rows, 3, [(1.0, 0.0)])
+    assert np.allclose(w, exact[0], atol=1e-8) and np.isclose(b, exact[1], atol=1e-8)
+    error = 1 / (1 + np.exp(-x @ w - b)) - y
+    assert np.allclose(x.T @ error + w, 0, atol=1e-5) and abs(error.sum()) < 1e-5
+    assert passes.count(6000) <= 4
