@@ -19,6 +19,14 @@ def test_recoding_cascades_in_order(spark):
     assert got == ["Miss", "Mr", "Other", "Mrs", "Mr", None]
 
 
+def test_recoding_a_pattern_match_names_it_few_times(spark):
+    title = C.recode_column(C.extract_title("Name"), C.TITLE_RECODINGS)
+    rows = spark.createDataFrame([("Roe, Mme. Ann",), ("Roe, Mr. Bo",), ("Roe",), (None,)], "Name string")
+    found = rows.select("Name", title.alias("Title"))
+    assert [r.Title for r in found.collect()] == ["Miss", "Mr", "", None]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract") <= 2
+
+
 def test_replace_values_touches_every_string_column(spark):
     df = spark.createDataFrame([("Dr", "Dr", 1)], "a string, b string, n int")
     row = C.replace_values(df, C.TITLE_RECODINGS).first()
