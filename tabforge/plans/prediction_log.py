@@ -15,8 +15,8 @@ from tabforge.functions.columns import pack_struct
 from tabforge.operators import model as MD
 from tabforge.operators.tracking import model_path, new_run_id
 from tabforge.plans import passengers as P
-from tabforge.plans.survival_model import labelled_features, model_spec, scoring_features
-from tabforge.session import cut_lineage, fresh_folder
+from tabforge.plans.survival_model import model_spec, scoring_features, training_rows
+from tabforge.session import fresh_folder, store_rows
 
 OLD_CUT_OFF, NEW_CUT_OFF = datetime(2020, 1, 1), datetime(2023, 1, 1)
 
@@ -58,6 +58,6 @@ def replay_prediction_log(spark: SparkSession, folder: str, old: datetime = OLD_
     """Log the scoring manifest's predictions by a model of the records before ``old``, then
     replay the log through one of the records before ``new``. ``log`` is a folder to log to."""
     log = log or fresh_folder(spark, "prediction-log")
-    labelled = cut_lineage(labelled_features(spark, folder))
+    labelled = store_rows(training_rows(spark, folder, "recorded_at"))
     log_predictions(scoring_features(spark, folder), model_before(labelled, old), log)
     return replay(spark, log, model_before(labelled, new))

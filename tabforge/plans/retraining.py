@@ -19,8 +19,8 @@ from tabforge.operators import model as MD
 from tabforge.operators.tracking import new_run_id
 from tabforge.plans import passengers as P
 from tabforge.plans.features import DATABASE, qualified
-from tabforge.plans.survival_model import (labelled_features, model_spec, scoring_features,
-                                           training_columns)
+from tabforge.plans.survival_model import (model_spec, scoring_features, training_columns,
+                                           training_rows)
 from tabforge.session import fresh_folder, path_exists, store_rows
 from tabforge.sources.tables import database_setup, table_overwrite, table_scan
 
@@ -90,8 +90,8 @@ def retrain_and_promote_yearly(spark: SparkSession, folder: str, state: str | No
     scores the scoring manifest; its predictions are stored under ``state`` with its version.
     """
     state = state or fresh_folder(spark, "retraining")
-    labelled = store_rows(training_columns(
-        labelled_features(spark, folder).withColumn("year", F.year("recorded_at")), "year"))
+    labelled = store_rows(training_rows(spark, folder, "recorded_at")
+                          .withColumn("year", F.year("recorded_at")).drop("recorded_at"))
     years = [r["year"] for r in labelled.select("year").distinct().orderBy("year").collect()]
     done = {r["year"] for r in rounds(spark, state).select("year").collect()}
     waiting = [y for y in years if y >= FIRST_YEAR and y > years[0] and y not in done]
@@ -111,7 +111,7 @@ def model_drift_by_voyage(spark: SparkSession, folder: str, cut_off: datetime =
                           model_folder: str | None = None) -> DataFrame:
     """Per sailing, predicted and observed survival of the labelled records entered from
     ``cut_off`` on, by a model fitted on the earlier ones and stored with its cut-off."""
-    labelled = store_rows(training_columns(labelled_features(spark, folder), "voyage_id", "recorded_at"))
+    labelled = store_rows(training_rows(spark, folder, "voyage_id", "recorded_at"))
     early = F.col("recorded_at") < F.lit(cut_off).cast("timestamp_ntz")
     model = MD.fit_model(labelled.where(early), model_spec())
     MD.save_model(model, model_folder or fresh_folder(spark, "models"), cut_off=cut_off.isoformat())
@@ -159,7 +159,7 @@ def cross_validate_by_voyage(spark: SparkSession, folder: str, folds: int = 5,
     """Store a prediction for every labelled record by a model that saw none of its sailing, and
     the metrics of these predictions; return the predictions."""
     database_setup(spark, database)
-    found = table_scan(spark, table_overwrite(cross_validated(labelled_features(spark, folder), folds),
+    found = table_scan(spark, table_overwrite(cross_validated(training_rows(spark, folder, "voyage_id"), folds),
                                               qualified(HELD_OUT, database)))
     table_overwrite(fold_metrics(found), qualified(FOLD_METRICS, database))
     return found
