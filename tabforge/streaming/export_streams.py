@@ -23,7 +23,7 @@ from tabforge.plans import passengers as P
 from tabforge.plans.exports import typed_columns
 from tabforge.sources import csv_lines as L
 from tabforge.sources.text_lines import numbered_lines
-from tabforge.streaming.manifest_streams import run_batches
+from tabforge.streaming.manifest_streams import list_in_few_tasks, run_batches
 from tabforge.session import path_exists
 
 MALFORMED = "_malformed"
@@ -75,6 +75,7 @@ def ingest_export_files(spark: SparkSession, landing: str, base: str,
     """Ingest export files that arrived in ``landing`` since the last run into the
     prepared tables ``base``/prepared_<kind> (malformed records into
     ``base``/quarantine_<kind>); return both prepared tables."""
+    list_in_few_tasks(spark)
     out = None
     for kind in KINDS:
         stream = export_file_stream(spark, landing, kind, max_files_per_trigger)
@@ -110,6 +111,7 @@ def quarantine_export_lines(spark: SparkSession, landing: str, base: str,
     whole. A batch that is repeated after a stop replaces its own rows, so no line is lost or
     stored twice.
     """
+    list_in_few_tasks(spark)
     reader = (spark.readStream.option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv")
               .option("lineSep", "\n"))
     if max_files_per_trigger:

@@ -34,3 +34,16 @@ def test_malformed_lines_are_kept_once_each(spark, tmp_path):
     want += [("three.csv", 3, "4,5", 2, 3), ("two.csv", 2, "1,2,3", 3, 1)]
     got = quarantine_export_lines(spark, str(landing), base, 1)
     assert sorted(map(tuple, got.collect())) == want
+
+
+def test_many_folders_are_listed_by_few_tasks(spark, tmp_path):
+    landing, tracker = tmp_path / "landing", spark.sparkContext.statusTracker()
+    for i in range(40):  # made-up export files, one to a folder
+        (landing / str(i)).mkdir(parents=True)
+        (landing / str(i) / "one.csv").write_text("a,b\n1,2\n3\n")
+    before = set(tracker.getJobIdsForGroup(None))
+    assert quarantine_export_lines(spark, str(landing), str(tmp_path / "base")).count() == 40
+    stages = [stage for job in set(tracker.getJobIdsForGroup(None)) - before
+              for stage in tracker.getJobInfo(job).stageIds]
+    tasks = [info.numTasks for info in map(tracker.getStageInfo, stages) if info]
+    assert tasks and max(tasks) <= max(32, spark.sparkContext.defaultParallelism)
