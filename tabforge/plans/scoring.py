@@ -1,8 +1,8 @@
 """Batch scoring with the stored survival model, and the stored-table jobs around it.
 
-Scoring is ``PipelineModel.transform``: SQL projections, an indexer, an encoder, an
-assembler and the logistic model, all JVM-side, so a prediction needs no Python
-worker and no shuffle; it is a per-row map and scales with the scan.
+Scoring applies the stored pipeline's projections and indexers and adds up the weights of
+what they find, all JVM-side, so a prediction needs no Python worker and no shuffle; it is
+a per-row map and scales with the scan.
 """
 
 from __future__ import annotations
@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tabforge.operators import model as MD
 from tabforge.plans import passengers as P
 from tabforge.plans.features import DATABASE, qualified
-from tabforge.plans.survival_model import stored_model
-from tabforge.session import fresh_folder, path_exists, read_table
+from tabforge.plans.survival_model import split_rows, stored_model, training_rows
+from tabforge.session import fresh_folder, path_exists, read_table, store_rows
 from tabforge.sources.merged_table import merge_rows, merged_rows
 from tabforge.sources.tables import database_setup, publish_view, write_partitions
 
@@ -150,10 +150,8 @@ def calibration_by_band(spark: SparkSession, folder: str, bands: int = 10) -> Da
     ``bands`` equal-width probability bands, and each band reports its rows, mean
     predicted probability and observed survival rate: one grouped aggregation.
     """
-    from tabforge.plans.survival_model import split_labelled
-
     pipeline, inputs, _ = stored_model(spark, folder)
-    test = split_labelled(spark, folder).where(F.col("split") == "test")
+    test = split_rows(store_rows(training_rows(spark, folder))).where(F.col("split") == "test")
     scored = MD.score(pipeline, test, inputs, with_probability=True)
     band = F.least(F.floor(F.col("probability") * bands), F.lit(bands - 1)).cast("int")
     return (scored.groupBy(band.alias("band"))

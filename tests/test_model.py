@@ -72,6 +72,19 @@ def test_scoring_keeps_columns_and_ignores_unseen(spark):
     assert with_extra.exceptAll(plain).count() == 0
 
 
+def test_scores_are_those_of_the_stored_pipeline_without_its_vectors(spark):
+    schema = "k long, y int, x double, cat string, flag boolean"
+    spec = PP.ModelSpec(key="k", label="y", inputs=["x", "cat", "flag"], boolean=["flag"],
+                        numeric=["x"], categorical=["cat"])
+    model = MD.fit_model(spark.createDataFrame(_rows(120, seed=1), schema), spec)
+    new = spark.createDataFrame([*_rows(50, seed=2), (1000, 0, None, "zzz", None)], schema)
+    scored = MD.score(model, new, with_probability=True)
+    want = {r.k: (r[MD.PROBABILITY][1], r.prediction) for r in model.pipeline.transform(new).collect()}
+    got = {r.k: (r.probability, r.prediction) for r in scored.collect()}
+    assert got.keys() == want.keys() and all(np.allclose(got[k], want[k], atol=1e-12) for k in want)
+    assert PP.FEATURES not in scored._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_fit_is_exact_on_the_whole_manifest(spark, small):
     from tabforge.plans import survival_model as SM
 
