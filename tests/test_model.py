@@ -140,6 +140,13 @@ def test_scoring_uses_what_training_stored(spark, small):
     assert by_stage.exceptAll(direct.select("PassengerId", "prediction")).count() == 0
 
 
+def test_scoring_shuffles_only_what_the_model_reads(spark, small):
+    from tabforge.plans import survival_model as SM
+
+    plan = SM.fit_full_model(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert "Fare" in plan and "recorded_at" not in plan
+
+
 def test_trials_have_the_metrics_of_their_own_models(spark, small):
     from tabforge.operators import metrics as M
     from tabforge.plans import survival_model as SM
