@@ -147,6 +147,14 @@ def test_scoring_shuffles_only_what_the_model_reads(spark, small):
     assert "Fare" in plan and "recorded_at" not in plan
 
 
+def test_a_reloaded_model_scores_the_same_rows_in_one_pass(spark, small):
+    from tabforge.plans import survival_model as SM
+
+    both = SM.save_and_reload_model(spark, small)
+    assert both.where("prediction_before = prediction_after").count() == both.count() > 0
+    assert "Join" not in both._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_trials_have_the_metrics_of_their_own_models(spark, small):
     from tabforge.operators import metrics as M
     from tabforge.plans import survival_model as SM
