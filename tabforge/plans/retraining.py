@@ -136,15 +136,13 @@ def cross_validated(labelled: DataFrame, folds: int) -> DataFrame:
     rows = store_rows(training_columns(labelled.withColumn("fold", fold_of), "voyage_id", "fold"))
     present = sorted(r["fold"] for r in rows.select("fold").distinct().collect())
     columns, parts = [P.KEY, "voyage_id", "fold", P.LABEL], []
-    for fold in present:
+    if len(present) < 2:
+        return rows.select(*columns, F.lit(None).cast("double").alias("probability"))
+    models = MD.fit_on_parts(rows, [F.col("fold") != fold for fold in present], model_spec())
+    for fold, model in zip(present, models):
         own = rows.where(F.col("fold") == fold)
-        if len(present) == 1:
-            parts.append(own.select(*columns, F.lit(None).cast("double").alias("probability")))
-        else:
-            model = MD.fit_model(rows.where(F.col("fold") != fold), model_spec())
-            parts.append(MD.score(model, own, with_probability=True).select(*columns, "probability"))
-    return reduce(DataFrame.unionByName, parts) if parts else rows.select(
-        *columns, F.lit(None).cast("double").alias("probability"))
+        parts.append(MD.score(model, own, with_probability=True).select(*columns, "probability"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def fold_metrics(predictions: DataFrame) -> DataFrame:

@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
@@ -178,3 +179,24 @@ def test_equal_trials_leave_the_first_in_front():
     trials = [SM.Trial(i, 1.0, 0.0, None, [{"split": "validation", "f1": f1}], "")
               for i, f1 in enumerate([0.5, 0.7, 0.7], start=1)]
     assert SM.best_trial(trials).trial == 2
+
+
+def test_models_of_overlapping_parts_share_their_passes(spark, monkeypatch):
+    df = spark.createDataFrame(_rows(600), "id long, y int, x double, cat string, flag boolean")
+    df = df.where("not (id % 3 = 0 and cat = 'b')")  # one part never shows a category
+    spec = PP.ModelSpec(key="id", label="y", inputs=["x", "cat", "flag"], boolean=["flag"],
+                        numeric=["x"], categorical=["cat"], reg_c=0.7)
+    parts = [F.col("id") % 3 == 0, F.col("id") < 400, F.col("id") >= 300]
+    alone = [MD.fit_model(df.where(part), spec) for part in parts]
+    passes, sums = [], MD.newton._sums
+    monkeypatch.setattr(MD.newton, "_sums", lambda points, *more: passes.append(len(points)) or sums(points, *more))
+    together = MD.fit_on_parts(df, parts, spec)
+    assert passes[0] == 3 and len(passes) <= 8
+    for one, other, part in zip(alone, together, parts):
+        assert one.n_train == other.n_train == df.where(part).count()
+        assert one.layout() == other.layout()
+        assert np.allclose(one.classifier.coefficients.toArray(), other.classifier.coefficients.toArray(), atol=1e-8)
+        assert np.isclose(one.classifier.intercept, other.classifier.intercept, atol=1e-8)
+        assert [vars(s) for s in other.state.numeric.values()] == [
+            {k: v if isinstance(v, str) else pytest.approx(v) for k, v in vars(s).items()}
+            for s in one.state.numeric.values()]
