@@ -21,13 +21,14 @@ from tabforge.session import fresh_folder, store_rows
 OLD_CUT_OFF, NEW_CUT_OFF = datetime(2020, 1, 1), datetime(2023, 1, 1)
 
 
-def model_before(labelled: DataFrame, cut_off: datetime) -> str:
-    """Fit a model on the records entered before ``cut_off``, store it and return its run id."""
-    early = labelled.where(F.col("recorded_at") < F.lit(cut_off).cast("timestamp_ntz"))
-    run_id = new_run_id()
-    MD.save_model(MD.fit_model(early, model_spec()), model_path(labelled.sparkSession, run_id),
-                  cut_off=cut_off.isoformat())
-    return run_id
+def models_before(labelled: DataFrame, *cut_offs: datetime) -> list[str]:
+    """Fit a model on the records entered before each of ``cut_offs``, store them and return their
+    run ids."""
+    early = [F.col("recorded_at") < F.lit(cut_off).cast("timestamp_ntz") for cut_off in cut_offs]
+    run_ids = [new_run_id() for _ in cut_offs]
+    for run_id, cut_off, model in zip(run_ids, cut_offs, MD.fit_on_parts(labelled, early, model_spec())):
+        MD.save_model(model, model_path(labelled.sparkSession, run_id), cut_off=cut_off.isoformat())
+    return run_ids
 
 
 def log_predictions(features: DataFrame, run_id: str, log: str) -> None:
@@ -59,5 +60,6 @@ def replay_prediction_log(spark: SparkSession, folder: str, old: datetime = OLD_
     replay the log through one of the records before ``new``. ``log`` is a folder to log to."""
     log = log or fresh_folder(spark, "prediction-log")
     labelled = store_rows(training_rows(spark, folder, "recorded_at"))
-    log_predictions(scoring_features(spark, folder), model_before(labelled, old), log)
-    return replay(spark, log, model_before(labelled, new))
+    old_run, new_run = models_before(labelled, old, new)
+    log_predictions(scoring_features(spark, folder), old_run, log)
+    return replay(spark, log, new_run)
